@@ -16,7 +16,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -45,7 +44,11 @@ def export_csv(df: DataFrame, path: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Reads a CSV folder written by :func:`export_csv` with standard CSV rules."""
+    """Reads a CSV folder written by :func:`export_csv` with standard CSV rules.
+
+    An empty field reads as NULL; Spark's reader does not tell a quoted empty
+    string from an empty field, so text columns should not hold ''.
+    """
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
