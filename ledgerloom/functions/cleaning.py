@@ -154,9 +154,12 @@ def parse_day_first_date(text: Column | str) -> Column:
         .when(month_by_name > 0, month_by_name.cast("int"))
         .when(month_by_abbreviation > 0, month_by_abbreviation.cast("int"))
     )
-    year = F.regexp_extract(c, _DATE_PATTERN, 3)
-    iso = F.format_string("%s-%02d-%02d", year, month, day)
-    return F.when(matched & month.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+    year = F.regexp_extract(c, _DATE_PATTERN, 3).try_cast("int")
+    in_month = day.between(1, F.day(F.last_day(F.make_date(year, month, F.lit(1)))))
+    return F.when(
+        matched & month.between(1, 12) & year.between(1, 9999),
+        F.when(day.between(1, 31) & in_month, F.make_date(year, month, day)),
+    )
 
 
 def parent_ref(order_ref: Column | str, header_len: int = HEADER_REF_LENGTH) -> Column:

@@ -107,6 +107,75 @@ def kept_lines(prep: DataFrame) -> DataFrame:
     return keep_first(prep.where(F.col("row_kind") == "line").select(*cols), LINE_KEY)
 
 
+FIRST_ROW_KEYS = ["kind", "k1", "k2", "k3"]
+_PAYLOAD = [
+    "supplier_name",
+    "supp_contact_name",
+    "supp_address",
+    "mobile_number",
+    "phone_number",
+    "supp_email",
+    "order_ref",
+    "order_date_value",
+    "order_total",
+    "order_description",
+    "order_status",
+    "line_amount",
+    "order_parent_ref",
+    "invoice_reference",
+    "invoice_date_value",
+    "invoice_status",
+    "invoice_hold_reason",
+    "invoice_amount_value",
+    "invoice_description",
+    "src_seq",
+]
+
+
+def first_rows(prep: DataFrame) -> DataFrame:
+    """Every first-wins survivor of the extract from one scan and one shuffle.
+
+    Each row offers its supplier key and, if it is one, its header or line key;
+    a line row whose amount does not parse also offers a 'bad_line_amount' entry
+    keyed by its own src_seq. One ``min_by`` aggregate over (kind, key) then
+    keeps the lowest src_seq per key for all kinds at once. Supplier entries
+    collapse on the map side, so the shuffle carries about one entry per
+    header or line row. Select a kind with :func:`first_rows_of`.
+
+    Meant to be written once and read back: filtering an unmaterialized result
+    by kind lets Catalyst push the filter below the aggregate, which turns the
+    one pass back into one pass per kind.
+    """
+    money = prep.schema["line_amount"].dataType
+    none_text = F.lit(None).cast("string")
+    none_money = F.lit(None).cast(money)
+
+    def key(kind: str, k1, k2, k3):
+        return F.struct(F.lit(kind).alias("kind"), k1.alias("k1"), k2.alias("k2"), k3.alias("k3"))
+
+    kind = F.col("row_kind")
+    offers = F.array(
+        key("supplier", F.col("supplier_name"), F.col("supp_contact_name"), none_money),
+        F.when(kind == "header", key("header", F.col("order_ref"), none_text, none_money)),
+        F.when(kind == "line", key("line", F.col("order_ref"), F.col("order_description"), F.col("line_amount"))),
+        F.when(
+            (kind == "line") & F.col("line_amount").isNull(),
+            key("bad_line_amount", F.col("src_seq").cast("string"), none_text, none_money),
+        ),
+    )
+    keyed = (
+        prep.select(F.explode(offers).alias("_offer"), *_PAYLOAD)
+        .where(F.col("_offer").isNotNull())
+        .select("_offer.*", *_PAYLOAD)
+    )
+    return keep_first(keyed, FIRST_ROW_KEYS)
+
+
+def first_rows_of(rows: DataFrame, kind: str) -> DataFrame:
+    """The survivors of one kind ('supplier', 'header', 'line', 'bad_line_amount')."""
+    return rows.where(F.col("kind") == kind).drop(*FIRST_ROW_KEYS)
+
+
 # --- extracted tables -----------------------------------------------------------
 
 
@@ -279,15 +348,16 @@ def staging_violations(prep: DataFrame) -> DataFrame:
     """Every (src_seq, rule) whose kept values would break a constraint of the tables.
 
     Rules that depend on other rows (which row wins a key, whether a parent
-    header exists) are judged over the whole extract.
+    header exists) are judged over the whole extract. Each kind of survivor is
+    its own partial aggregate, so every branch reads only the columns it needs.
     """
     lines = kept_lines(prep)
-    header_refs = kept_headers(prep).select("order_ref")
+    headers = kept_headers(prep)
     parts = [
         supplier_violations(kept_suppliers(prep)),
-        header_violations(kept_headers(prep)),
+        header_violations(headers),
         line_amount_violations(prep),
-        line_violations(lines, header_refs),
+        line_violations(lines, headers.select("order_ref")),
         payment_violations(lines),
     ]
     result = parts[0]
