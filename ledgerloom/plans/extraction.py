@@ -274,8 +274,8 @@ def _rules(df: DataFrame, flagged: list) -> DataFrame:
     return df.select("src_seq", F.explode(rules).alias("rule"), "order_ref")
 
 
-def supplier_violations(suppliers: DataFrame) -> DataFrame:
-    """Rules on kept supplier rows: 'email' (format, or missing) and 'width'."""
+def supplier_rule_flags() -> list:
+    """Rules on a kept supplier row: 'email' (format, or missing) and 'width'."""
     width = (
         _longer("supplier_name", 100)
         | _longer("supp_contact_name", 100)
@@ -285,21 +285,47 @@ def supplier_violations(suppliers: DataFrame) -> DataFrame:
         | _longer("supp_email", 50)
     )
     email = F.col("supp_email").isNull() | ~F.col("supp_email").like("%@%.%")
-    return _rules(suppliers, [F.when(email, F.lit("email")), F.when(width, F.lit("width"))])
+    return [F.when(email, F.lit("email")), F.when(width, F.lit("width"))]
+
+
+def header_rule_flags() -> list:
+    """Rules on a kept header: date, total, status, description present, width."""
+    return [
+        F.when(F.col("order_date_value").isNull(), F.lit("order_date")),
+        F.when(F.col("order_total").isNull(), F.lit("order_total")),
+        F.when(_not_in("order_status", ORDER_STATUSES), F.lit("order_status")),
+        F.when(F.col("order_description").isNull(), F.lit("not_null")),
+        F.when(_longer("order_description", 100), F.lit("width")),
+    ]
+
+
+def line_rule_flags() -> list:
+    """Row-local rules on a kept line: status, description present, width."""
+    return [
+        F.when(_not_in("order_status", LINE_STATUSES), F.lit("line_status")),
+        F.when(F.col("order_description").isNull(), F.lit("not_null")),
+        F.when(_longer("order_description", 100) | _longer("order_ref", 14), F.lit("width")),
+    ]
+
+
+def payment_rule_flags() -> list:
+    """Rules on the payment of a kept line that carries an invoice."""
+    invoiced = F.col("invoice_reference").isNotNull()
+    width = _longer("invoice_reference", 20) | _longer("invoice_hold_reason", 100) | _longer("invoice_description", 50)
+    return [
+        F.when(invoiced & F.col("invoice_date_value").isNull(), F.lit("invoice_date")),
+        F.when(invoiced & F.col("invoice_amount_value").isNull(), F.lit("invoice_amount")),
+        F.when(invoiced & _not_in("invoice_status", INVOICE_STATUSES), F.lit("invoice_status")),
+        F.when(invoiced & width, F.lit("width")),
+    ]
+
+
+def supplier_violations(suppliers: DataFrame) -> DataFrame:
+    return _rules(suppliers, supplier_rule_flags())
 
 
 def header_violations(headers: DataFrame) -> DataFrame:
-    """Rules on kept headers: date, total, status, description present and width."""
-    return _rules(
-        headers,
-        [
-            F.when(F.col("order_date_value").isNull(), F.lit("order_date")),
-            F.when(F.col("order_total").isNull(), F.lit("order_total")),
-            F.when(_not_in("order_status", ORDER_STATUSES), F.lit("order_status")),
-            F.when(F.col("order_description").isNull(), F.lit("not_null")),
-            F.when(_longer("order_description", 100), F.lit("width")),
-        ],
-    )
+    return _rules(headers, header_rule_flags())
 
 
 def line_amount_violations(prep: DataFrame) -> DataFrame:
@@ -311,37 +337,34 @@ def line_amount_violations(prep: DataFrame) -> DataFrame:
 
 
 def line_violations(lines: DataFrame, parent_refs: DataFrame) -> DataFrame:
-    """Rules on kept lines: status, description present, width, and 'orphan'.
+    """Rules on kept lines: the row-local ones and 'orphan'.
 
     ``parent_refs`` holds one column, ``order_ref``, of the orders a line may
     belong to.
     """
     parents = parent_refs.select(F.col("order_ref").alias("_parent")).distinct()
     with_parent = lines.join(parents, lines["order_parent_ref"] == parents["_parent"], "left")
-    return _rules(
-        with_parent,
-        [
-            F.when(_not_in("order_status", LINE_STATUSES), F.lit("line_status")),
-            F.when(F.col("order_description").isNull(), F.lit("not_null")),
-            F.when(_longer("order_description", 100) | _longer("order_ref", 14), F.lit("width")),
-            F.when(F.col("_parent").isNull(), F.lit("orphan")),
-        ],
-    )
+    return _rules(with_parent, line_rule_flags() + [F.when(F.col("_parent").isNull(), F.lit("orphan"))])
 
 
 def payment_violations(lines: DataFrame) -> DataFrame:
     """Rules on the payments of kept lines: date, amount, status and widths."""
-    invoiced = lines.where(F.col("invoice_reference").isNotNull())
-    width = _longer("invoice_reference", 20) | _longer("invoice_hold_reason", 100) | _longer("invoice_description", 50)
-    return _rules(
-        invoiced,
-        [
-            F.when(F.col("invoice_date_value").isNull(), F.lit("invoice_date")),
-            F.when(F.col("invoice_amount_value").isNull(), F.lit("invoice_amount")),
-            F.when(_not_in("invoice_status", INVOICE_STATUSES), F.lit("invoice_status")),
-            F.when(width, F.lit("width")),
-        ],
+    return _rules(lines.where(F.col("invoice_reference").isNotNull()), payment_rule_flags())
+
+
+def local_rule_set() -> F.Column:
+    """For a :func:`first_rows` survivor, the array of row-local rules it breaks.
+
+    Every rule except 'orphan', which depends on which headers exist.
+    """
+    kind = F.col("kind")
+    flags = (
+        F.when(kind == "supplier", F.array(*supplier_rule_flags()))
+        .when(kind == "header", F.array(*header_rule_flags()))
+        .when(kind == "line", F.array(*line_rule_flags(), *payment_rule_flags()))
+        .when(kind == "bad_line_amount", F.array(F.lit("line_amount")))
     )
+    return F.filter(flags, lambda r: r.isNotNull())
 
 
 def staging_violations(prep: DataFrame) -> DataFrame:
@@ -366,6 +389,33 @@ def staging_violations(prep: DataFrame) -> DataFrame:
     return result.dropDuplicates(["src_seq", "rule"])
 
 
+def violations_of_first_rows(rows: DataFrame, extra_parents: DataFrame | None = None) -> DataFrame:
+    """The quarantine rules over :func:`first_rows` output (written, or a stream's state).
+
+    ``extra_parents`` (one column, ``order_ref``) names loaded orders a line may
+    also belong to, for repeat loads.
+    """
+    headers = first_rows_of(rows, "header")
+    lines = first_rows_of(rows, "line")
+    parents = headers.select("order_ref")
+    if extra_parents is not None:
+        parents = parents.unionByName(extra_parents.select("order_ref"))
+    bad_amounts = first_rows_of(rows, "bad_line_amount").select(
+        "src_seq", F.lit("line_amount").alias("rule"), "order_ref"
+    )
+    parts = [
+        supplier_violations(first_rows_of(rows, "supplier")),
+        header_violations(headers),
+        bad_amounts,
+        line_violations(lines, parents),
+        payment_violations(lines),
+    ]
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result.dropDuplicates(["src_seq", "rule"])
+
+
 # --- diagnostics on the extract -----------------------------------------------------
 
 

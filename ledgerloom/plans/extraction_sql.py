@@ -275,3 +275,15 @@ STAGING_VIOLATIONS = STAGING_PREPARED_CTES + """
 )
 SELECT DISTINCT src_seq, rule, order_ref FROM rules
 """
+
+STAGING_DAILY_COUNTS = STAGING_PREPARED_CTES + """
+SELECT CAST(extracted_at AS DATE) AS extract_day, row_kind AS kind, count(*) AS rows
+FROM prep GROUP BY 1, 2
+"""
+
+SUPPLIER_SPEND = STAGING_PREPARED_CTES + """
+SELECT supplier_name, supp_contact_name, CAST(date_trunc('month', order_date_value) AS DATE) AS order_month,
+       count(*) AS orders, CAST(sum(order_total) AS DECIMAL(30, 0)) AS total
+FROM kept_headers WHERE order_date_value IS NOT NULL AND order_total IS NOT NULL
+GROUP BY 1, 2, 3
+"""

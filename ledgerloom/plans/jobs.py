@@ -23,11 +23,12 @@ from ledgerloom.plans import extraction as X
 from ledgerloom.plans import reports as R
 from ledgerloom.plans.migration import attach_existing, empty_tables, load
 from ledgerloom.schemas import FOREIGN_KEYS, NORMALIZED_TABLES
-from ledgerloom.session import new_run_id, store_root
+from ledgerloom.session import checkpoint_dir, new_run_id, store_root
 from ledgerloom.sources.sinks import export_csv, read_csv, refresh_report
 from ledgerloom.sources.staging import scan_staging
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import read_table, read_tables, table_path
+from ledgerloom.streaming import staging_stream as S
 
 
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,3 +402,30 @@ def approx_distinct_suppliers_by_month_job(spark: SparkSession, data_dir: str) -
 
 def approx_order_total_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.approx_order_total_quantiles(read_table(spark, data_dir, "order_summary"))
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+
+def _stream_places(spark: SparkSession, name: str) -> tuple[TableStore, str]:
+    run_id = new_run_id()
+    store = TableStore(spark, store_root(spark, f"streams/{name}/{run_id}"))
+    return store, f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}/{run_id}"
+
+
+def staging_daily_counts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per extraction day and row kind, kept current by a stream over the extract."""
+    store, checkpoint = _stream_places(spark, "staging_daily_counts")
+    return S.run_daily_counts(spark, table_path(data_dir, "po_staging"), store, checkpoint)
+
+
+def supplier_spend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and amount per supplier contact and month, from a stream over the extract."""
+    store, checkpoint = _stream_places(spark, "supplier_spend")
+    return S.run_supplier_spend(spark, table_path(data_dir, "po_staging"), store, checkpoint)
+
+
+def staging_violations_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine list, maintained by a stream over the extract."""
+    store, checkpoint = _stream_places(spark, "staging_violations")
+    return S.run_staging_violations(spark, table_path(data_dir, "po_staging"), store, checkpoint)
