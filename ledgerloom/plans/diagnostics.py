@@ -22,6 +22,7 @@ from ledgerloom.functions.formatting import (
     phone_mask,
     title_case,
 )
+from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.ids import running_max_before
 from ledgerloom.operators.ranking import top_per_group
 from ledgerloom.operators.routing import orders_in_period
@@ -226,3 +227,42 @@ def late_rows(stg: DataFrame, hours: int = 24, bounds: list | None = None) -> Da
         F.expr("timestampdiff(SECOND, extracted_at, watermark_at)").cast("bigint").alias("lateness_seconds"),
     )
 
+
+
+def supplier_link_keys(suppliers: DataFrame) -> DataFrame:
+    """(supplier_id, key) for every key a supplier row can share with another.
+
+    Keys: the folded name (trimmed, upper-cased), the folded email (trimmed,
+    lower-cased), and the digits of each number when there are at least 7.
+    """
+    def trimmed(c: str):
+        return F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", "")
+
+    def digits(c: str):
+        return F.regexp_replace(F.col(c), "[^0-9]", "")
+
+    keys = F.array(
+        F.when(F.col("supplier_name").isNotNull(), F.concat(F.lit("name:"), F.upper(trimmed("supplier_name")))),
+        F.when(F.col("supp_email").isNotNull(), F.concat(F.lit("email:"), F.lower(trimmed("supp_email")))),
+        F.when(F.length(digits("supp_mobile_number")) >= 7, F.concat(F.lit("number:"), digits("supp_mobile_number"))),
+        F.when(F.length(digits("supp_phone_number")) >= 7, F.concat(F.lit("number:"), digits("supp_phone_number"))),
+    )
+    return (
+        suppliers.select("supplier_id", F.explode(keys).alias("key"))
+        .where(F.col("key").isNotNull() & F.col("supplier_id").isNotNull())
+    )
+
+
+def supplier_entity_resolution(suppliers: DataFrame) -> DataFrame:
+    """Groups of supplier rows linked, directly or through chains, by a shared key.
+
+    Returns every row with its cluster (the smallest supplier_id of its group)
+    and the group's size; a row without links is a group of one.
+    """
+    labels = connected_components(supplier_link_keys(suppliers), "supplier_id", "key")
+    ids = suppliers.select("supplier_id").where(F.col("supplier_id").isNotNull())
+    clustered = ids.join(labels.withColumnRenamed("node", "supplier_id"), "supplier_id", "left").select(
+        "supplier_id", F.coalesce("label", "supplier_id").alias("cluster_id")
+    )
+    sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clustered.join(sizes, "cluster_id").select("supplier_id", "cluster_id", "cluster_size")

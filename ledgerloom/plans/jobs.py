@@ -21,6 +21,7 @@ from ledgerloom.operators.sketches import heavy_hitters
 from ledgerloom.plans import diagnostics as D
 from ledgerloom.plans import extraction as X
 from ledgerloom.plans import reports as R
+from ledgerloom.plans import risk
 from ledgerloom.plans.migration import attach_existing, empty_tables, load
 from ledgerloom.schemas import FOREIGN_KEYS, NORMALIZED_TABLES
 from ledgerloom.session import checkpoint_dir, new_run_id, store_root
@@ -429,3 +430,17 @@ def staging_violations_stream_job(spark: SparkSession, data_dir: str) -> DataFra
     """The quarantine list, maintained by a stream over the extract."""
     store, checkpoint = _stream_places(spark, "staging_violations")
     return S.run_staging_violations(spark, table_path(data_dir, "po_staging"), store, checkpoint)
+
+
+# --- models and entity resolution ------------------------------------------------------------
+
+
+def supplier_entity_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of supplier rows that likely denote one supplier."""
+    return D.supplier_entity_resolution(read_table(spark, data_dir, "supplier_data"))
+
+
+def pending_invoice_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment scored by its learnt risk of going pending."""
+    scores, _ = risk.pending_risk(read_tables(spark, data_dir))
+    return scores
