@@ -29,6 +29,7 @@ from ledgerloom.sources.sinks import export_csv, read_csv, refresh_report
 from ledgerloom.sources.staging import scan_staging
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import read_table, read_tables, table_path
+from ledgerloom.streaming import migrate_stream as MS
 from ledgerloom.streaming import staging_stream as S
 
 
@@ -426,6 +427,12 @@ def supplier_spend_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.run_supplier_spend(spark, table_path(data_dir, "po_staging"), store, checkpoint)
 
 
+def migrate_staging_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load as a stream over the extract, settled at the end of input; rows per table."""
+    store, checkpoint = _stream_places(spark, "migrate_staging")
+    return MS.run_migration(spark, table_path(data_dir, "po_staging"), store, checkpoint)
+
+
 def staging_violations_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine list, maintained by a stream over the extract."""
     store, checkpoint = _stream_places(spark, "staging_violations")

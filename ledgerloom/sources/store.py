@@ -90,9 +90,19 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
-    def paths(self, table: str) -> list[str]:
-        """Folders that make up ``table`` now: the last replace and every later append."""
+    def paths(self, table: str, before_batch: str | None = None) -> list[str]:
+        """Folders that make up ``table`` now: the last replace and every later append.
+
+        With ``before_batch``, entries of that batch key and later keys of the same
+        stream are left out: the state a replayed batch must start from.
+        """
         rows = self.log().where(F.col("table") == table).collect()
+        if before_batch is not None:
+            stream = before_batch.rsplit(":", 1)[0] + ":"
+            rows = [
+                r for r in rows
+                if not (r["batch_key"] and r["batch_key"].startswith(stream) and r["batch_key"] >= before_batch)
+            ]
         latest: dict[str, dict] = {}
         for row in sorted(rows, key=lambda r: r["run_id"]):
             key = row["batch_key"] or f"run:{row['run_id']}:{row['path']}"
@@ -107,9 +117,9 @@ class TableStore:
     def tables(self) -> list[str]:
         return sorted({r["table"] for r in self.log().select("table").distinct().collect()})
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
+    def read(self, table: str, schema: StructType | str, before_batch: str | None = None) -> DataFrame:
         """The current rows of ``table``; an empty DataFrame when nothing is published."""
-        paths = self.paths(table)
+        paths = self.paths(table, before_batch)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

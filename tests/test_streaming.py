@@ -9,11 +9,14 @@ import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.constraints import validate_tables
 from ledgerloom.operators.routing import row_kind
 from ledgerloom.plans.extraction import first_rows, prepare_staging, staging_violations
+from ledgerloom.plans.migration import current_tables, empty_tables, load
 from ledgerloom.sources.staging import scan_staging
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import table_path
+from ledgerloom.streaming import migrate_stream as MS
 from ledgerloom.streaming import staging_stream as S
 
 PIECES = 5
@@ -101,3 +104,35 @@ def test_supplier_spend_survives_a_stop(spark, extract, arriving):
     got = S.supplier_spend(S.current_survivors(store, shape))
     want = S.supplier_spend(shape)
     assert rows_of(got) == rows_of(want)
+
+
+def natural_rows(df, drop):
+    return sorted(tuple(r) for r in df.drop(*drop).collect())
+
+
+def test_stream_load_equals_the_batch_load(spark, extract, arriving):
+    batch_store = TableStore(spark, tempfile.mkdtemp(prefix="batch-load-"))
+    load(prepare_staging(extract), batch_store, existing=empty_tables(spark))
+    batch = current_tables(batch_store)
+
+    store, checkpoint = places(spark, "stream-load")
+    stream = S.read_staging_stream(spark, arriving, max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        S.run_to_end(S.survivor_stream(stream), checkpoint, stop_after(MS.batch_handler(store), 1), "update")
+    MS.run_migration(spark, arriving, store, checkpoint, max_files_per_trigger=1)
+    streamed = current_tables(store)
+
+    # same rows apart from id values
+    assert natural_rows(streamed.supplier_data, ["supplier_id"]) == natural_rows(batch.supplier_data, ["supplier_id"])
+    assert natural_rows(streamed.order_summary, ["supplier_id"]) == natural_rows(batch.order_summary, ["supplier_id"])
+    assert natural_rows(streamed.order_line_details, ["order_line_id"]) == natural_rows(
+        batch.order_line_details, ["order_line_id"]
+    )
+    assert natural_rows(streamed.invoice_payment, ["payment_id", "order_line_id"]) == natural_rows(
+        batch.invoice_payment, ["payment_id", "order_line_id"]
+    )
+    # ids unique per table and foreign keys consistent
+    assert validate_tables(streamed.as_dict()).count() == 0
+    joined = streamed.order_summary.join(streamed.supplier_data, "supplier_id").select("order_ref", "supplier_name")
+    want = batch.order_summary.join(batch.supplier_data, "supplier_id").select("order_ref", "supplier_name")
+    assert rows_of(joined) == rows_of(want)
