@@ -287,3 +287,89 @@ SELECT supplier_name, supp_contact_name, CAST(date_trunc('month', order_date_val
 FROM kept_headers WHERE order_date_value IS NOT NULL AND order_total IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+APPROX_TOP_SUPPLIERS = STAGING_PREPARED_CTES + """
+SELECT supplier_name, supp_contact_name, count(*) AS rows_estimate
+FROM stg GROUP BY supplier_name, supp_contact_name
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM stg)
+"""
+
+# Row counts of a full load: survivors minus quarantined rows, with the cascade.
+MIGRATE_STAGING = STAGING_VIOLATIONS.replace(
+    "SELECT DISTINCT src_seq, rule, order_ref FROM rules",
+    """, bad AS (SELECT DISTINCT src_seq FROM rules),
+w_sup AS (SELECT * FROM kept_suppliers WHERE src_seq NOT IN (SELECT src_seq FROM bad)),
+w_ord AS (
+    SELECT h.* FROM kept_headers h
+    WHERE h.src_seq NOT IN (SELECT src_seq FROM bad)
+      AND EXISTS (SELECT 1 FROM w_sup s WHERE s.supplier_name IS NOT DISTINCT FROM h.supplier_name
+                                          AND s.supp_contact_name IS NOT DISTINCT FROM h.supp_contact_name)
+),
+w_line AS (
+    SELECT l.* FROM kept_lines l
+    WHERE l.src_seq NOT IN (SELECT src_seq FROM bad) AND l.order_parent_ref IN (SELECT order_ref FROM w_ord)
+)
+SELECT 'supplier_data' AS table_name, (SELECT count(*) FROM w_sup) AS rows_written
+UNION ALL SELECT 'order_summary', (SELECT count(*) FROM w_ord)
+UNION ALL SELECT 'order_line_details', (SELECT count(*) FROM w_line)
+UNION ALL SELECT 'invoice_payment', (SELECT count(*) FROM w_line WHERE invoice_reference IS NOT NULL)""",
+)
+
+MIGRATE_STAGING_STREAM = MIGRATE_STAGING
+
+# Row counts of a repeat load against the loaded tables.
+MIGRATE_STAGING_INCREMENTAL = STAGING_PREPARED_CTES + """
+, new_sup AS (
+    SELECT * FROM kept_suppliers k WHERE NOT EXISTS (
+        SELECT 1 FROM supplier_data s WHERE s.supplier_name IS NOT DISTINCT FROM k.supplier_name
+                                        AND s.supp_contact_name IS NOT DISTINCT FROM k.supp_contact_name)
+),
+new_hdr AS (SELECT * FROM kept_headers k WHERE NOT EXISTS (SELECT 1 FROM order_summary o WHERE o.order_ref = k.order_ref)),
+new_line AS (
+    SELECT * FROM kept_lines k WHERE NOT EXISTS (
+        SELECT 1 FROM order_line_details l WHERE l.order_ref IS NOT DISTINCT FROM k.order_ref
+                                             AND l.order_description IS NOT DISTINCT FROM k.order_description
+                                             AND l.order_line_amount IS NOT DISTINCT FROM k.line_amount)
+),
+parents AS (SELECT order_ref FROM kept_headers UNION SELECT order_ref FROM order_summary),
+rules AS (
+    SELECT src_seq FROM new_sup
+     WHERE supp_email IS NULL OR supp_email NOT LIKE '%@%.%'
+        OR length(supplier_name) > 100 OR length(supp_contact_name) > 100 OR length(supp_address) > 200
+        OR length(mobile_number) > 15 OR length(phone_number) > 15 OR length(supp_email) > 50
+    UNION ALL
+    SELECT src_seq FROM new_hdr
+     WHERE order_date_value IS NULL OR order_total IS NULL OR order_status IS NULL
+        OR order_status NOT IN ('Open', 'Closed') OR order_description IS NULL OR length(order_description) > 100
+    UNION ALL
+    SELECT src_seq FROM prep WHERE row_kind = 'line' AND line_amount IS NULL
+    UNION ALL
+    SELECT src_seq FROM new_line
+     WHERE order_status IS NULL OR order_status NOT IN ('Received', 'Cancelled') OR order_description IS NULL
+        OR length(order_description) > 100 OR length(order_ref) > 14
+        OR order_parent_ref NOT IN (SELECT order_ref FROM parents WHERE order_ref IS NOT NULL)
+        OR (invoice_reference IS NOT NULL AND (invoice_date_value IS NULL OR invoice_amount_value IS NULL
+            OR invoice_status IS NULL OR invoice_status NOT IN ('Paid', 'Pending')
+            OR length(invoice_reference) > 20 OR length(invoice_hold_reason) > 100 OR length(invoice_description) > 50))
+),
+bad AS (SELECT DISTINCT src_seq FROM rules),
+w_sup AS (SELECT * FROM new_sup WHERE src_seq NOT IN (SELECT src_seq FROM bad)),
+w_ord AS (
+    SELECT h.* FROM new_hdr h
+    WHERE h.src_seq NOT IN (SELECT src_seq FROM bad)
+      AND (EXISTS (SELECT 1 FROM w_sup s WHERE s.supplier_name IS NOT DISTINCT FROM h.supplier_name
+                                           AND s.supp_contact_name IS NOT DISTINCT FROM h.supp_contact_name)
+           OR EXISTS (SELECT 1 FROM supplier_data s WHERE s.supplier_name IS NOT DISTINCT FROM h.supplier_name
+                                                      AND s.supp_contact_name IS NOT DISTINCT FROM h.supp_contact_name))
+),
+w_line AS (
+    SELECT l.* FROM new_line l
+    WHERE l.src_seq NOT IN (SELECT src_seq FROM bad)
+      AND (l.order_parent_ref IN (SELECT order_ref FROM w_ord)
+           OR l.order_parent_ref IN (SELECT order_ref FROM order_summary WHERE order_ref IS NOT NULL))
+)
+SELECT 'supplier_data' AS table_name, (SELECT count(*) FROM w_sup) AS rows_added
+UNION ALL SELECT 'order_summary', (SELECT count(*) FROM w_ord)
+UNION ALL SELECT 'order_line_details', (SELECT count(*) FROM w_line)
+UNION ALL SELECT 'invoice_payment', (SELECT count(*) FROM w_line WHERE invoice_reference IS NOT NULL)
+"""

@@ -43,6 +43,13 @@ CASES = {
     "supplier_name_variants": (jobs.supplier_name_variants_job, XS.SUPPLIER_NAME_VARIANTS),
     "late_staging_rows": (jobs.late_staging_rows_job, XS.LATE_STAGING_ROWS),
     "staging_violations": (jobs.staging_violations_job, XS.STAGING_VIOLATIONS),
+    "approx_top_suppliers": (jobs.approx_top_suppliers_job, XS.APPROX_TOP_SUPPLIERS),
+    "migrate_staging": (jobs.migrate_staging_job, XS.MIGRATE_STAGING),
+    "migrate_staging_incremental": (jobs.migrate_staging_incremental_job, XS.MIGRATE_STAGING_INCREMENTAL),
+    "migrate_staging_stream": (jobs.migrate_staging_stream_job, XS.MIGRATE_STAGING_STREAM),
+    "staging_daily_counts_stream": (jobs.staging_daily_counts_stream_job, XS.STAGING_DAILY_COUNTS),
+    "supplier_spend_stream": (jobs.supplier_spend_stream_job, XS.SUPPLIER_SPEND),
+    "staging_violations_stream": (jobs.staging_violations_stream_job, XS.STAGING_VIOLATIONS),
     "join_order_invoices": (jobs.join_order_invoices_job, RS.JOIN_ORDER_INVOICES),
     "distinct_invoice_rows": (jobs.distinct_invoice_rows_job, RS.DISTINCT_INVOICE_ROWS),
     "purchase_order_details": (jobs.purchase_order_details_job, RS.PURCHASE_ORDER_DETAILS),
