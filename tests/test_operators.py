@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.graph import connected_components
-from ledgerloom.operators.ids import assign_dense_ids, bucket_of, quantile_bounds, running_max_before
+from ledgerloom.operators.ids import assign_dense_ids, bucket_of, plan_buckets, quantile_bounds, running_max_before
 from ledgerloom.operators.ranking import nth_row, top_per_group, top_rows
 from ledgerloom.sources.sinks import export_csv, read_csv
 
@@ -38,6 +38,18 @@ def test_dense_ids_match_a_plain_sort(spark, values, buckets):
     assert got == {v: i + 1 for i, v in enumerate(sorted(values))}
 
 
+def test_dense_ids_with_split_buckets(spark):
+    rng = random.Random(11)
+    values = sorted({rng.randint(-(10**6), 10**6) for _ in range(700)} | {10**14, 10**14 + 1})
+    df = spark.createDataFrame([(v,) for v in values], "seq long").repartition(3)
+    plan = plan_buckets(df, "seq", 4, rows_per_bucket=25)
+    assert plan.split > 1
+    got = {r["seq"]: r["id"] for r in assign_dense_ids(df, "seq", "id", bounds=plan).collect()}
+    assert got == {v: i + 1 for i, v in enumerate(values)}
+    sizes = df.select(plan.index(F.col("seq")).alias("b")).groupBy("b").count().collect()
+    assert max(r["count"] for r in sizes) < len(values) / 4
+
+
 def test_bucket_search_is_monotone(spark):
     bounds = [10, 20, 30, 40, 50]
     df = spark.range(0, 60).select(F.col("id").alias("v"))
