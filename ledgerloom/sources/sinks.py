@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerloom.operators.joins import missing_rows
 from ledgerloom.sources.store import TableStore
 
 # CSV settings that keep report text exactly: header line, fields quoted when
@@ -31,6 +32,20 @@ def refresh_report(df: DataFrame, store: TableStore, table: str) -> DataFrame:
     return store.read(table, df.schema)
 
 
+def append_new_rows(df: DataFrame, store: TableStore, table: str, keys: list[str]) -> DataFrame:
+    """Appends the rows of ``df`` whose key the table does not hold yet; returns them.
+
+    The new rows are written before they are published, so the anti-join never
+    sees its own output, and a rerun with the same rows appends nothing.
+    """
+    existing = store.read(table, df.schema)
+    new = missing_rows(df, existing, keys)
+    run = store.begin()
+    path = run.write(table, new, mode="append")
+    run.commit()
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def register_view(df: DataFrame, name: str) -> DataFrame:
     """Names a DataFrame so SQL and other reports can scan it."""
     df.createOrReplaceTempView(name)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.constraints import validate_tables
 from ledgerloom.plans.extraction import prepare_staging
 from ledgerloom.plans.migration import current_tables, empty_tables, load
+from ledgerloom.sources.sinks import append_new_rows
 from ledgerloom.sources.staging import scan_staging
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import table_path
@@ -137,3 +138,12 @@ def test_store_keeps_uncommitted_runs_invisible(spark):
     run3.commit()
     assert store.read("t", df.schema).count() == 1
     assert os.path.isdir(run.folder)  # replaced versions stay on disk; nothing is deleted
+
+
+def test_append_new_rows_appends_each_key_once(spark):
+    store = fresh_store(spark)
+    first = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v long")
+    assert append_new_rows(first, store, "t", ["k"]).count() == 3
+    again = spark.createDataFrame([("a", 9), ("c", 4), (None, 5)], "k string, v long")
+    assert sorted(r["k"] for r in append_new_rows(again, store, "t", ["k"]).collect()) == ["c"]
+    assert store.read("t", first.schema).count() == 4
