@@ -90,13 +90,17 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
-    def paths(self, table: str, before_batch: str | None = None) -> list[str]:
+    def paths(self, table: str, before_batch: str | None = None, entries: list | None = None) -> list[str]:
         """Folders that make up ``table`` now: the last replace and every later append.
 
         With ``before_batch``, entries of that batch key and later keys of the same
         stream are left out: the state a replayed batch must start from.
+        ``entries`` is a log already read (see :meth:`snapshot`).
         """
-        rows = self.log().where(F.col("table") == table).collect()
+        if entries is None:
+            rows = self.log().where(F.col("table") == table).collect()
+        else:
+            rows = [r for r in entries if r["table"] == table]
         if before_batch is not None:
             stream = before_batch.rsplit(":", 1)[0] + ":"
             rows = [
@@ -117,9 +121,14 @@ class TableStore:
     def tables(self) -> list[str]:
         return sorted({r["table"] for r in self.log().select("table").distinct().collect()})
 
-    def read(self, table: str, schema: StructType | str, before_batch: str | None = None) -> DataFrame:
+    def snapshot(self) -> list:
+        """The log as it stands now, read once, for consistent reads of several tables."""
+        return self.log().collect()
+
+    def read(self, table: str, schema: StructType | str, before_batch: str | None = None,
+             entries: list | None = None) -> DataFrame:
         """The current rows of ``table``; an empty DataFrame when nothing is published."""
-        paths = self.paths(table, before_batch)
+        paths = self.paths(table, before_batch, entries)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
