@@ -22,7 +22,7 @@ from ledgerloom.functions.cleaning import (
 )
 from ledgerloom.operators.dedup import keep_first, null_safe_join_condition
 from ledgerloom.operators.ids import assign_dense_ids, bucket_count, quantile_bounds
-from ledgerloom.operators.routing import is_header, is_line, row_kind
+from ledgerloom.operators.routing import is_line, row_kind
 from ledgerloom.schemas import HEADER_REF_LENGTH, INVOICE_STATUSES, LINE_STATUSES, ORDER_STATUSES
 
 SUPPLIER_KEY = ["supplier_name", "supp_contact_name"]

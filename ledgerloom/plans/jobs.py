@@ -160,7 +160,7 @@ def missing_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("src_seq").alias("first_src_seq"), F.count(F.lit(1)).alias("header_rows_count"))
     )
     loaded = read_table(spark, data_dir, "order_summary").select("order_ref").where(F.col("order_ref").isNotNull())
-    return headers.join(loaded, "order_ref", "left_anti")
+    return missing_rows(headers, loaded, ["order_ref"])
 
 
 def staging_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
