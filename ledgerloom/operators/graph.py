@@ -10,7 +10,7 @@ found by minimum-label propagation on this row-key graph, alternating
 
 until no label changes. Labels only fall and always name a row of the same
 component, so the fixed point labels every row with its component's smallest id.
-The loop has no iteration cap; every round checkpoints the labels to the
+The loop has no iteration cap; every iteration checkpoints the labels to the
 session's checkpoint folder to keep the plan small.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries over the staging extract.
+"""Cross-check SQL (DuckDB dialect) for the queries over the staging extract.
 
 Each constant is a complete query over a view named ``po_staging`` (and, where
 stated, the loaded tables under their own names). The tests run them in DuckDB

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries over the loaded tables.
+"""Cross-check SQL (DuckDB dialect) for the queries over the loaded tables.
 
 Each constant is a complete query over views named ``supplier_data``,
 ``order_summary``, ``order_line_details`` and ``invoice_payment``. The tests

@@ -146,7 +146,7 @@ FOREIGN_KEYS = [
     ("invoice_payment", "order_line_id", "order_line_details", "order_line_id"),
 ]
 
-# Text widths in characters. Reference widths are those of this extract: headers are
+# Text widths in characters. The widths of order and invoice references fit this extract: headers are
 # 'PO' + 9 digits (11 characters), lines add '-' and a line number, and invoice
 # references are 'INV_' + the header reference + an optional '.k' suffix.
 COLUMN_WIDTHS = {

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows in Spark and in DuckDB.
+"""Every query with cross-check SQL gives the same rows in Spark and in DuckDB.
 
 The SQL is an independent formulation (windows and correlated subqueries where
 the Spark jobs use aggregates, broadcast offsets and anti-joins), so agreement on
@@ -91,7 +91,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql = CASES[name]
     assert_same_rows(job(spark, data_dir), duck_query(data_dir, sql), f"{name} on {folder}")
