@@ -163,6 +163,28 @@ def partial_payments(t: ProcurementTables) -> DataFrame:
     )
 
 
+def invoice_payment_delays(t: ProcurementTables) -> DataFrame:
+    """Days from order date to invoice date per supplier and order month, over payments
+    whose line and order are loaded (each order once)."""
+    lines = t.order_line_details.select("order_line_id", "order_parent_ref")
+    orders = distinct_orders(t.order_summary).select(
+        F.col("order_ref").alias("order_parent_ref"), "supplier_id", "order_date"
+    )
+    days = (
+        t.invoice_payment.select("order_line_id", "invoice_date")
+        .join(lines, "order_line_id")
+        .join(orders, "order_parent_ref")
+        .where(F.col("invoice_date").isNotNull() & F.col("order_date").isNotNull())
+        .select("supplier_id", month_start("order_date").alias("order_month"),
+                F.datediff("invoice_date", "order_date").alias("days"))
+    )
+    return days.groupBy("supplier_id", "order_month").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.avg("days").alias("avg_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
 def supplier_monthly_spend(order_summary: DataFrame) -> DataFrame:
     """Orders and amount per supplier and month over all orders, each order once."""
     return (

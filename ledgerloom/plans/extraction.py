@@ -489,3 +489,14 @@ def name_variants(prep: DataFrame) -> DataFrame:
         .where(F.col("variants") > 1)
         .select("folded_name", "variants", "suppliers", F.col("staging_rows").cast("bigint"))
     )
+
+
+def quarantine_summary(prep: DataFrame) -> DataFrame:
+    """Quarantined staging rows per rule and supplier: which sources send which bad rows."""
+    rules = staging_violations(prep)
+    who = prep.select("src_seq", *SUPPLIER_KEY)
+    return (
+        rules.join(who, "src_seq")
+        .groupBy("rule", *SUPPLIER_KEY)
+        .agg(F.count_distinct("src_seq").alias("rows"))
+    )

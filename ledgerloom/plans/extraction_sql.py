@@ -373,3 +373,10 @@ UNION ALL SELECT 'order_summary', (SELECT count(*) FROM w_ord)
 UNION ALL SELECT 'order_line_details', (SELECT count(*) FROM w_line)
 UNION ALL SELECT 'invoice_payment', (SELECT count(*) FROM w_line WHERE invoice_reference IS NOT NULL)
 """
+
+QUARANTINE_SUMMARY = STAGING_VIOLATIONS.replace(
+    "SELECT DISTINCT src_seq, rule, order_ref FROM rules",
+    """SELECT r.rule, p.supplier_name, p.supp_contact_name, count(DISTINCT r.src_seq) AS rows
+FROM (SELECT DISTINCT src_seq, rule FROM rules) r JOIN prep p ON p.src_seq = r.src_seq
+GROUP BY r.rule, p.supplier_name, p.supp_contact_name""",
+)

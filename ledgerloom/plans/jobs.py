@@ -167,6 +167,11 @@ def staging_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.staging_violations(_prep(spark, data_dir))
 
 
+def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined staging rows per rule and supplier."""
+    return X.quarantine_summary(_prep(spark, data_dir))
+
+
 def migrate_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full load of the extract into a fresh store; rows written per table."""
     store = TableStore(spark, store_root(spark, f"migrate_staging/{new_run_id()}"))
@@ -386,6 +391,11 @@ def partial_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.partial_payments(read_tables(spark, data_dir))
 
 
+def invoice_payment_delays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from order to invoice per supplier and order month."""
+    return D.invoice_payment_delays(read_tables(spark, data_dir))
+
+
 def supplier_monthly_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.supplier_monthly_spend(read_table(spark, data_dir, "order_summary"))
 

@@ -273,6 +273,18 @@ FROM invoice_payment p JOIN order_line_details l ON l.order_line_id = p.order_li
 WHERE p.invoice_amount < l.order_line_amount
 """
 
+INVOICE_PAYMENT_DELAYS = f"""
+WITH {ORDERS_ONCE}
+SELECT o.supplier_id, CAST(date_trunc('month', o.order_date) AS DATE) AS order_month, count(*) AS payments,
+       avg(date_diff('day', o.order_date, p.invoice_date)) AS avg_days,
+       CAST(max(date_diff('day', o.order_date, p.invoice_date)) AS INTEGER) AS max_days
+FROM invoice_payment p
+JOIN order_line_details l ON l.order_line_id = p.order_line_id
+JOIN orders o ON o.order_ref = l.order_parent_ref
+WHERE p.invoice_date IS NOT NULL AND o.order_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
 SUPPLIER_MONTHLY_SPEND = f"""
 WITH {ORDERS_ONCE}
 SELECT supplier_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS orders,

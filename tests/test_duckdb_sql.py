@@ -50,6 +50,8 @@ CASES = {
     "staging_daily_counts_stream": (jobs.staging_daily_counts_stream_job, XS.STAGING_DAILY_COUNTS),
     "supplier_spend_stream": (jobs.supplier_spend_stream_job, XS.SUPPLIER_SPEND),
     "staging_violations_stream": (jobs.staging_violations_stream_job, XS.STAGING_VIOLATIONS),
+    "quarantine_summary": (jobs.quarantine_summary_job, XS.QUARANTINE_SUMMARY),
+    "invoice_payment_delays": (jobs.invoice_payment_delays_job, RS.INVOICE_PAYMENT_DELAYS),
     "join_order_invoices": (jobs.join_order_invoices_job, RS.JOIN_ORDER_INVOICES),
     "distinct_invoice_rows": (jobs.distinct_invoice_rows_job, RS.DISTINCT_INVOICE_ROWS),
     "purchase_order_details": (jobs.purchase_order_details_job, RS.PURCHASE_ORDER_DETAILS),
