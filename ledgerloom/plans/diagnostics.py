@@ -163,6 +163,27 @@ def partial_payments(t: ProcurementTables) -> DataFrame:
     )
 
 
+def duplicate_invoice_references(t: ProcurementTables) -> DataFrame:
+    """Invoice references paid on lines of more than one order, a sign of mis-keyed invoices.
+
+    Two plain aggregates: payments per (reference, order), then orders and
+    payments per reference, so no distinct aggregate is needed.
+    """
+    lines = t.order_line_details.select("order_line_id", "order_parent_ref")
+    per_order = (
+        t.invoice_payment.where(F.col("invoice_reference").isNotNull())
+        .select("invoice_reference", "order_line_id")
+        .join(lines, "order_line_id")
+        .groupBy("invoice_reference", "order_parent_ref")
+        .agg(F.count(F.lit(1)).alias("_payments"))
+    )
+    return (
+        per_order.groupBy("invoice_reference")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("_payments").cast("bigint").alias("payments"))
+        .where(F.col("orders") > 1)
+    )
+
+
 def invoice_payment_delays(t: ProcurementTables) -> DataFrame:
     """Days from order date to invoice date per supplier and order month, over payments
     whose line and order are loaded (each order once)."""

@@ -391,6 +391,11 @@ def partial_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.partial_payments(read_tables(spark, data_dir))
 
 
+def duplicate_invoice_references_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice references paid on lines of more than one order."""
+    return D.duplicate_invoice_references(read_tables(spark, data_dir))
+
+
 def invoice_payment_delays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from order to invoice per supplier and order month."""
     return D.invoice_payment_delays(read_tables(spark, data_dir))

@@ -273,6 +273,14 @@ FROM invoice_payment p JOIN order_line_details l ON l.order_line_id = p.order_li
 WHERE p.invoice_amount < l.order_line_amount
 """
 
+DUPLICATE_INVOICE_REFERENCES = """
+SELECT p.invoice_reference, count(DISTINCT l.order_parent_ref) AS orders, count(*) AS payments
+FROM invoice_payment p JOIN order_line_details l ON l.order_line_id = p.order_line_id
+WHERE p.invoice_reference IS NOT NULL
+GROUP BY p.invoice_reference
+HAVING count(DISTINCT l.order_parent_ref) > 1
+"""
+
 INVOICE_PAYMENT_DELAYS = f"""
 WITH {ORDERS_ONCE}
 SELECT o.supplier_id, CAST(date_trunc('month', o.order_date) AS DATE) AS order_month, count(*) AS payments,

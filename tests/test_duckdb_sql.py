@@ -52,6 +52,7 @@ CASES = {
     "staging_violations_stream": (jobs.staging_violations_stream_job, XS.STAGING_VIOLATIONS),
     "quarantine_summary": (jobs.quarantine_summary_job, XS.QUARANTINE_SUMMARY),
     "invoice_payment_delays": (jobs.invoice_payment_delays_job, RS.INVOICE_PAYMENT_DELAYS),
+    "duplicate_invoice_references": (jobs.duplicate_invoice_references_job, RS.DUPLICATE_INVOICE_REFERENCES),
     "join_order_invoices": (jobs.join_order_invoices_job, RS.JOIN_ORDER_INVOICES),
     "distinct_invoice_rows": (jobs.distinct_invoice_rows_job, RS.DISTINCT_INVOICE_ROWS),
     "purchase_order_details": (jobs.purchase_order_details_job, RS.PURCHASE_ORDER_DETAILS),
