@@ -151,3 +151,26 @@ def test_row_kind_counts(spark):
     kinds = {r["src_seq"]: r["row_kind"] for r in prep_of(spark, rows).select("src_seq", "row_kind").collect()}
     assert kinds == {1: "header", 2: "line", 3: "other"}
     assert prep_of(spark, rows).where(F.col("row_kind") == "other").count() == 1
+
+
+def test_quarantine_summary_counts_each_row_once_per_rule_and_supplier(spark):
+    # The row with src_seq 3 arrives twice (a repeated extract row); it is one quarantined row.
+    rows = [
+        header(1, 1, supp_email="no-at-sign.test", supplier_name="BAD MAIL CO"),
+        header(2, 2, order_status="open", supplier_name="OTHER CO"),
+        line(3, 2, 1, amount="1,Soo", supplier_name="OTHER CO"),
+        line(3, 2, 1, amount="1,Soo", supplier_name="OTHER CO"),
+        line(4, 2, 2, amount="2,Soo", supplier_name="OTHER CO", supp_contact_name="Bo Test"),
+        line(5, 2, 3, amount="100", invoice="INV_PO000000002.1", invoice_status="PAID", supplier_name="OTHER CO"),
+    ]
+    prep = prep_of(spark, rows)
+    who = {r["src_seq"]: (r["supplier_name"], r["supp_contact_name"]) for r in prep.collect()}
+    seen = {(r["rule"], *who[r["src_seq"]], r["src_seq"]) for r in X.staging_violations(prep).collect()}
+    expected = {}
+    for rule, name, contact, _ in seen:
+        expected[(rule, name, contact)] = expected.get((rule, name, contact), 0) + 1
+
+    got = {(r["rule"], r["supplier_name"], r["supp_contact_name"]): r["rows"] for r in X.quarantine_summary(prep).collect()}
+    assert got == expected
+    assert got[("line_amount", "OTHER CO", "Ana Test")] == 1
+    assert got[("line_amount", "OTHER CO", "Bo Test")] == 1
