@@ -18,7 +18,7 @@ BANDS, BAND_ROWS = 8, 3
 SKETCH = ["bits_0", "bits_1"]
 #: Where shingles start, and their text.
 SHINGLE = (
-    r"(?:(?<![\p{L}\p{M}\p{N}])|(?=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]))"
+    r"(?:(?<![\p{L}\p{M}\p{N}])|(?=[฀-๿぀-ヿ㐀-鿿]))"  # Thai, Japanese, Chinese
     r"(?=([\p{L}\p{N}].{0,8}))"
 )
 
