@@ -67,8 +67,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 30, id_c
     signed = signed.select("line_id", F.size("hashes").alias("size"), *sketch, *[k.alias(name) for k, name in zip(band_keys(F.col("hashes")), bands)])
     distinct = signed.groupBy("line_id").agg(F.count("*").alias("copies"), *[F.min(c).alias(c) for c in ("size", *SKETCH, *bands)])
     distinct = written(distinct)
-    members = distinct.where("size > 0").select(F.col("line_id").alias("node"), "size", *SKETCH, F.explode(F.array(*bands)).alias("band"))
-    members = written(crowded(members))
+    firsts = distinct.where("size > 0").withColumnRenamed("line_id", "node")
+    members = written(crowded(firsts.select("node", F.explode(F.array(*bands)).alias("band")), firsts.select("node", "size", *SKETCH)))
     nodes = members.select(F.col("node").alias("line_id")).distinct()
     texts = lines.select("line_id", "line").join(nodes, "line_id", "left_semi").groupBy("line_id", "line").agg(F.lit(1))
     sets = written(texts.select(F.col("line_id").alias("node"), shingles(F.col("line")).alias("shingles")))

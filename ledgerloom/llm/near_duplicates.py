@@ -130,13 +130,14 @@ def near_duplicates(
     prints = written(fingerprints(docs, words, bands, band_rows, id_col, text_col))
     digest = ["part_a", "part_b", "n_shingles"]
     copies = prints.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first"))
-    members = prints.join(copies, digest).where("doc_id = first").select("doc_id", "n_shingles", *SKETCH, F.explode("bands").alias("band"))
-    members = written(crowded(members.withColumnRenamed("doc_id", "node").withColumnRenamed("n_shingles", "size").distinct()))
+    firsts = prints.join(copies, digest).where("doc_id = first").withColumnRenamed("doc_id", "node").dropDuplicates(["node"])
+    members = firsts.select("node", F.explode("bands").alias("band"))
+    members = written(crowded(members, firsts.select("node", F.col("n_shingles").alias("size"), *SKETCH)))
     nodes = members.select(F.col("node").alias(id_col)).distinct()
     sets = written(whole_sets(docs.join(nodes, id_col, "left_semi"), words, id_col, text_col).withColumnRenamed("doc_id", "node"))
     labels = linked_groups(members, sets, percent, SKETCH)
     out = prints.join(copies, digest, "left")
     out = out.join(labels.withColumnRenamed("node", "first"), "first", "left")
-    out = out.select("doc_id", "n_shingles", F.coalesce("label", "first", "doc_id").alias("component_id"))
+    out = out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "first", "doc_id")).alias("component_id"))
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 

@@ -15,21 +15,22 @@ from ledgerloom.llm.components import component_labels
 from ledgerloom.llm.storage import written
 
 
-def crowded(members: DataFrame) -> DataFrame:
-    """The members (node, size, band) of buckets with two or more, each with its weight.
+def crowded(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members (node, band) of buckets with two or more, with their weight and what ``sets`` has.
 
     The weight is the number of bucket mates over all bands: high for the text that others were
-    copied from.
+    copied from. ``sets`` has one row per node; it joins only after lonely members have gone.
     """
     mates = members.groupBy("band").agg(F.count("*").alias("mates")).where("mates > 1")
-    members = members.join(mates, "band")
-    return members.drop("mates").join(members.groupBy("node").agg(F.sum("mates").alias("weight")), "node")
+    members = written(members.join(mates, "band"))
+    weights = members.groupBy("node").agg(F.sum("mates").alias("weight"))
+    return members.drop("mates").join(sets.join(weights, "node"), "node")
 
 
 def linked_groups(members: DataFrame, sets: DataFrame, percent: int, sketch: list[str]) -> DataFrame:
     """Returns (node, label) for the nodes with a similar bucket mate: the smallest node they reach.
 
-    members: from ``crowded``. sets: node and set, an array of distinct hashes named shingles.
+    members: from ``crowded``, with the size of each set. sets: node and shingles, the distinct hashes.
     percent: the least Jaccard similarity. sketch: columns of 64 bits each in ``members`` that say
     for each class of hashes whether the set has an odd number of them. Two sets differ in as many
     members at least as their sketches do in bits, so most pairs that aren't similar enough are
