@@ -110,7 +110,7 @@ def repair_invoice_amount(invoice: Column | str, line: Column | str) -> Column:
     )
 
 
-_AMOUNT_PATTERN = r"^(-?)0*([0-9]+)(\.([0-9]+))?$"
+_AMOUNT_PATTERN = r"^(-?)0*([0-9]+)(\.([0-9]+))?\z"
 
 
 def parse_amount(text: Column | str) -> Column:
@@ -132,7 +132,7 @@ def parse_amount(text: Column | str) -> Column:
     return F.when(well_formed & fits, signed.try_cast(MONEY))
 
 
-_DATE_PATTERN = r"^ *([0-9]{1,2})[/. -]([0-9]{1,2}|[A-Za-z]+)[/. -]([0-9]{4}) *$"
+_DATE_PATTERN = r"^ *([0-9]{1,2})[/. -]([0-9]{1,2}|[A-Za-z]+)[/. -]([0-9]{4}) *\z"
 
 
 def parse_day_first_date(text: Column | str) -> Column:

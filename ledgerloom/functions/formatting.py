@@ -20,7 +20,7 @@ def order_number(order_ref: Column | str, prefix: str = "PO") -> Column:
     Text that is not a whole number once the prefix is gone gives NULL.
     """
     rest = F.replace(_col(order_ref), F.lit(prefix), F.lit(""))
-    return F.when(rest.rlike("^[0-9]+$"), rest.try_cast("bigint"))
+    return F.when(rest.rlike(r"^[0-9]+\z"), rest.try_cast("bigint"))
 
 
 def title_case(name: Column | str) -> Column:

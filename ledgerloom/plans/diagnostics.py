@@ -231,7 +231,7 @@ def supplier_period_summary(
 ) -> DataFrame:
     """Every supplier with its orders and amount in the period (0 when none)."""
     per_supplier = (
-        orders_in_period(distinct_orders(t.order_summary), start, end)
+        distinct_orders(orders_in_period(t.order_summary, start, end))
         .groupBy("supplier_id")
         .agg(F.count(F.lit(1)).alias("_orders"), F.sum("order_total_amount").alias("_total"))
     )

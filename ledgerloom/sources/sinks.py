@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.joins import missing_rows
 from ledgerloom.sources.store import TableStore
 
-# CSV settings that keep report text exactly: header line, fields quoted when
+# How to read the files that export_csv writes: header line, fields quoted when
 # they hold a comma, quote, line break or edge spaces, inner quotes doubled,
 # NULL as an empty field, UTF-8.
 CSV_OPTIONS = {
@@ -53,11 +54,33 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Writes ``df`` as a folder of CSV files, each with a header line."""
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    """Writes ``df`` as a folder of CSV files, each with a header line.
+
+    Spark's CSV writer leaves fields with edge spaces bare, which other readers
+    trim, so the lines are put together here. The first row of each task brings
+    the header; a table without rows gives a file with the header alone.
+    """
+    header = ",".join(_quoted(name) for name in df.columns)
+    fields = [F.coalesce(_quoted_field(F.col(f"`{c}`").cast("string")), F.lit("")) for c in df.columns]
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    lines = df.select(row_in_task.alias("_row"), F.concat_ws(",", *fields).alias("_line"))
+    lines = lines.select(F.explode(F.when(F.col("_row") == 0, F.array(F.lit(header), "_line")).otherwise(F.array("_line"))).alias("value"))
+    if df.isEmpty():
+        lines = df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1)
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
     return path
 
 
+def _quoted(text: str) -> str:
+    needs = any(c in text for c in ',"\r\n') or text != text.strip()
+    return '"' + text.replace('"', '""') + '"' if needs else text
+
+
+def _quoted_field(value: Column) -> Column:
+    needs = value.rlike(r'[,"\r\n]|^\s|\s\z')
+    return F.when(needs, F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(value)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Reads a CSV folder written by :func:`export_csv` with standard CSV rules.
 

@@ -39,26 +39,16 @@ def normalize_staging(df: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame, key: str = "src_seq") -> DataFrame:
-    """Hash-spreads ``df`` on ``key`` when its scan yields fewer partitions than cores.
-
-    A large extract arrives as many files and row groups and is scanned in
-    parallel as it is; only a source of one or a few row groups would otherwise
-    run all per-row cleaning in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
-def scan_staging(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def scan_staging(spark: SparkSession, source: str, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
     """Scans the extract at ``source``, enforcing the declared schema.
 
     The files' own schema is checked first (merged over all files, so one odd
     file is caught); the data is then read with the declared schema so that
-    Catalyst can prune columns and push filters into the scan.
+    Catalyst can prune columns and push filters into the scan. ``partitions``
+    shuffles the rows into so many parts, for an extract of one or a few row
+    groups, which a single task would clean otherwise.
     """
     found = spark.read.format(fmt).option("mergeSchema", "true").load(source).schema
     check_schema(found, STAGING_SCHEMA, f"staging extract at {source}")
-    return normalize_staging(spread(spark.read.format(fmt).schema(STAGING_SCHEMA).load(source)))
+    rows = spark.read.format(fmt).schema(STAGING_SCHEMA).load(source)
+    return normalize_staging(rows.repartition(partitions, "src_seq") if partitions else rows)
