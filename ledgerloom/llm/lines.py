@@ -69,10 +69,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 30, id_c
     distinct = written(distinct)
     firsts = distinct.where("size > 0").withColumnRenamed("line_id", "node")
     members = written(crowded(firsts.select("node", F.explode(F.array(*bands)).alias("band")), firsts.select("node", "size", *SKETCH)))
-    nodes = members.select(F.col("node").alias("line_id")).distinct()
-    texts = lines.select("line_id", "line").join(nodes, "line_id", "left_semi").groupBy("line_id", "line").agg(F.lit(1))
-    sets = written(texts.select(F.col("line_id").alias("node"), shingles(F.col("line")).alias("shingles")))
-    labels = linked_groups(members, sets, percent, SKETCH)
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        asked = lines.select(F.col("line_id").alias("node"), "line").join(nodes, "node", "left_semi").distinct()
+        return asked.select("node", shingles(F.col("line")).alias("shingles"))
+
+    labels = linked_groups(members, sets_of, percent, SKETCH)
     groups = distinct.select("line_id", "copies").join(labels.withColumnRenamed("node", "line_id"), "line_id", "left")
     groups = groups.where("copies > 1 or label is not null").select("line_id", F.coalesce("label", "line_id").alias("label"))
     places = written(lines.select("doc_id", "place", "line_id").join(groups, "line_id").select("doc_id", "place", "label"))

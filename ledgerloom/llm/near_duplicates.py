@@ -133,9 +133,12 @@ def near_duplicates(
     firsts = prints.join(copies, digest).where("doc_id = first").withColumnRenamed("doc_id", "node").dropDuplicates(["node"])
     members = firsts.select("node", F.explode("bands").alias("band"))
     members = written(crowded(members, firsts.select("node", F.col("n_shingles").alias("size"), *SKETCH)))
-    nodes = members.select(F.col("node").alias(id_col)).distinct()
-    sets = written(whole_sets(docs.join(nodes, id_col, "left_semi"), words, id_col, text_col).withColumnRenamed("doc_id", "node"))
-    labels = linked_groups(members, sets, percent, SKETCH)
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        asked = docs.join(nodes.withColumnRenamed("node", id_col), id_col, "left_semi")
+        return whole_sets(asked, words, id_col, text_col).withColumnRenamed("doc_id", "node")
+
+    labels = linked_groups(members, sets_of, percent, SKETCH)
     out = prints.join(copies, digest, "left")
     out = out.join(labels.withColumnRenamed("node", "first"), "first", "left")
     out = out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "first", "doc_id")).alias("component_id"))

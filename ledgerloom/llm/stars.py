@@ -8,6 +8,8 @@ its first star joins, never yields all its pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +29,11 @@ def crowded(members: DataFrame, sets: DataFrame) -> DataFrame:
     return members.drop("mates").join(sets.join(weights, "node"), "node")
 
 
-def linked_groups(members: DataFrame, sets: DataFrame, percent: int, sketch: list[str]) -> DataFrame:
+def linked_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, sketch: list[str]) -> DataFrame:
     """Returns (node, label) for the nodes with a similar bucket mate: the smallest node they reach.
 
-    members: from ``crowded``, with the size of each set. sets: node and shingles, the distinct hashes.
-    percent: the least Jaccard similarity. sketch: columns of 64 bits each in ``members`` that say
+    members: from ``crowded``, with the size of each set. sets_of: for a table of nodes, returns node
+    and shingles, the distinct hashes; only nodes of pairs that may be similar are asked for. percent: the least Jaccard similarity. sketch: columns of 64 bits each in ``members`` that say
     for each class of hashes whether the set has an odd number of them. Two sets differ in as many
     members at least as their sketches do in bits, so most pairs that aren't similar enough are
     known before the sets meet.
@@ -42,10 +44,10 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, sketch: lis
     labels = compared.select(F.col("a").alias("node"), F.col("b").alias("label"))
     centres = 1
     while not members.isEmpty():
-        pairs = _stars(members, centres, percent, sketch).join(compared, ["a", "b"], "left_anti")
-        found = written(_compared(pairs, sets, percent))
-        compared = compared.union(found)
-        if not found.where("similar").isEmpty():
+        pairs = written(_stars(members, centres, percent, sketch).join(compared, ["a", "b"], "left_anti"))
+        if not pairs.isEmpty():
+            nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+            compared = compared.union(written(_compared(pairs, written(sets_of(nodes)), percent)))
             labels = component_labels(compared.where("similar"))
         members = _unsettled(members, labels, centres).checkpoint()
         centres *= 16
