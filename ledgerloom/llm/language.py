@@ -95,16 +95,21 @@ class LanguageTagger:
 
     def learn(self, texts: list[str], labels: list[str], rounds: int = 6, chain: int = 64, seed: int = 7) -> None:
         """Maximises the likelihood of the labels by gradient steps of a size that adapts."""
-        found = words_of(pa.array(texts, pa.string()), LETTERS)
-        truth = np.array([self.languages.index(x) for x in labels], np.int64)[found.row]
-        buckets, number = features(found)
+        counts, buckets, number = [], [], []
+        for start in range(0, len(texts), 64):  # the intermediate arrays are many times the texts' size
+            found = words_of(pa.array(texts[start : start + 64], pa.string()), LETTERS)
+            own, sizes = features(found)
+            counts.append(found.counts)
+            buckets.append(own.astype(np.int32))
+            number.append(sizes)
+        counts, buckets, number = (np.concatenate(parts or [np.zeros(0, np.int64)]) for parts in (counts, buckets, number))
+        truth = np.repeat(np.array([self.languages.index(x) for x in labels], np.int64), counts)
         begin = np.cumsum(number) - number
         random = np.random.default_rng(seed)
-        pieces, at, first = [], 0, found.first
-        for row in range(found.rows):
-            at = first[row]
-            while at < first[row + 1]:
-                stop = min(first[row + 1], at + int(random.integers(8, 48)))
+        pieces, at = [], 0
+        for end in np.cumsum(counts):
+            while at < end:
+                stop = min(end, at + int(random.integers(8, 48)))
                 pieces.append((at, stop))
                 at = stop
         squares, move_squares = np.full_like(self.weights, 1e-2), np.full_like(self.moves, 1e-2)
