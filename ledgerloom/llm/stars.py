@@ -44,27 +44,29 @@ def linked_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     labels = compared.select(F.col("a").alias("node"), F.col("b").alias("label"))
     centres = 1
     while not members.isEmpty():
-        pairs = written(_stars(members, centres, percent, sketch).join(compared, ["a", "b"], "left_anti"))
+        top = written(_centres(members, centres))
+        pairs = written(_stars(top, members, percent, sketch).join(compared, ["a", "b"], "left_anti"))
         if not pairs.isEmpty():
             nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
             compared = compared.union(written(_compared(pairs, written(sets_of(nodes)), percent)))
             labels = component_labels(compared.where("similar"))
-        members = _unsettled(members, labels, centres).checkpoint()
+        members = written(_unsettled(members, top, labels))
         centres *= 16
     return labels
 
 
-def _ranked(members: DataFrame) -> DataFrame:
+def _centres(members: DataFrame, centres: int) -> DataFrame:
+    """The best connected members of each bucket; map tasks pass on no more than so many each."""
     order = Window.partitionBy("band").orderBy(F.desc("weight"), "node")
-    return members.withColumn("place", F.row_number().over(order))
+    top = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres)
+    return top.drop("place", "weight")
 
 
-def _stars(members: DataFrame, centres: int, percent: int, sketch: list[str]) -> DataFrame:
-    """Pairs (a, b) of the best connected members of each bucket with those of other components.
+def _stars(top: DataFrame, members: DataFrame, percent: int, sketch: list[str]) -> DataFrame:
+    """Pairs (a, b) of the centres of each bucket with its members of other components.
 
     Pairs that can't be similar enough by their sizes or sketches are left out.
     """
-    top = _ranked(members).where(F.col("place") <= centres).drop("place", "weight")
     top = top.select("band", *[F.col(c).alias(f"top_{c}") for c in top.columns if c != "band"])
     differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"top_{c}"))) for c in sketch), F.lit(0))
     total = F.col("size") + F.col("top_size")
@@ -81,9 +83,9 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.select("a", "b", (F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).alias("similar"))
 
 
-def _unsettled(members: DataFrame, labels: DataFrame, centres: int) -> DataFrame:
+def _unsettled(members: DataFrame, top: DataFrame, labels: DataFrame) -> DataFrame:
     """What is left to compare: buckets without their centres that still hold several components."""
-    rest = _ranked(members).where(F.col("place") > centres).drop("place", "label")
-    rest = rest.join(labels.withColumnRenamed("node", "node"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    rest = members.drop("label").join(top.select("band", "node"), ["band", "node"], "left_anti")
+    rest = rest.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = rest.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
     return rest.join(mixed, "band", "left_semi")
