@@ -16,6 +16,8 @@ from ledgerloom.llm.storage import written
 
 BANDS, BAND_ROWS = 8, 3
 SKETCH = ["bits_0", "bits_1"]
+#: What a line needs to count as one.
+NOT_BLANK = r"[^\s\p{Z}]"
 #: Where shingles start, and their text.
 SHINGLE = (
     r"(?:(?<![\p{L}\p{M}\p{N}])|(?=[฀-๿぀-ヿ㐀-鿿]))"  # Thai, Japanese, Chinese
@@ -23,10 +25,10 @@ SHINGLE = (
 )
 
 
-def lines_of(docs: DataFrame, min_chars: int, id_col: str, text_col: str) -> DataFrame:
-    """The lines of at least ``min_chars`` characters: doc_id, place (from 0), line and its id, a hash."""
+def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The lines that aren't blank: doc_id, place (from 0), line and its id, a hash."""
     lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
-    return lines.where(F.length("line") >= min_chars).withColumn("line_id", F.xxhash64("line"))
+    return lines.where(F.regexp_like("line", F.lit(NOT_BLANK))).withColumn("line_id", F.xxhash64("line"))
 
 
 def shingles(line: Column) -> Column:
@@ -56,12 +58,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 30, id_c
     """Lines to remove: doc_id, place (from 0) and the line that stays for it, first_doc and first_place.
 
     Lines are equal, or their sets of character shingles are at least ``percent`` % similar, or a
-    chain of such lines connects them. Lines shorter than ``min_chars`` characters say too little
-    to count as copies and always stay. Null texts have no lines. Rows that repeat an id count as
+    chain of such lines connects them. Lines shorter than ``min_chars`` characters have too few
+    shingles to be similar and only count as copies if they are equal. Blank lines always stay.
+    Null texts have no lines. Rows that repeat an id count as
     one document each time: the first equal line stays in all of them. A null id sorts first.
     """
-    lines = lines_of(docs, min_chars, id_col, text_col)
-    signed = lines.select("line_id", shingles(F.col("line")).alias("hashes"))
+    lines = lines_of(docs, id_col, text_col)
+    hashes = F.when(F.length("line") >= min_chars, shingles(F.col("line"))).otherwise(F.array().cast("array<bigint>"))
+    signed = lines.select("line_id", hashes.alias("hashes"))
     bands = [f"band_{b}" for b in range(BANDS)]
     sketch = [sketch_bits(F.col("hashes"), k).alias(name) for k, name in enumerate(SKETCH)]
     signed = signed.select("line_id", F.size("hashes").alias("size"), *sketch, *[k.alias(name) for k, name in zip(band_keys(F.col("hashes")), bands)])
@@ -95,6 +99,7 @@ def without_repeats(docs: DataFrame, **options) -> DataFrame:
     rows = rows.join(gone, "doc_id", "left")
     text = F.col("row")[text_col]
     left = F.filter(F.split(text, "\n"), lambda line, place: ~F.array_contains("places", place))
-    rows = rows.withColumn("left", F.when(F.col("places").isNotNull(), left)).where("left is null or exists(left, x -> trim(x) <> '')")
+    rows = rows.withColumn("left", F.when(F.col("places").isNotNull(), left))
+    rows = rows.where(F.col("left").isNull() | F.exists("left", lambda line: F.regexp_like(line, F.lit(NOT_BLANK))))
     new = F.when(F.col("left").isNull(), text).otherwise(F.array_join("left", "\n"))
     return rows.select(*[new.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

@@ -71,12 +71,18 @@ def test_first_of_equal_and_similar_lines_stays(documents):
     near = LINE.replace("here", "there")
     docs = documents((2, f"own words of the second document stand here\n{near}\nshort"), (1, f"{LINE}\nshort\n{LINE}"), (3, LINE), (4, None), (5, ""), (6, "short"))
     gone = {(r.doc_id, r.place): (r.first_doc, r.first_place) for r in repeated_lines(docs).collect()}
-    assert gone == {(1, 2): (1, 0), (2, 1): (1, 0), (3, 0): (1, 0)}
+    assert gone == {(1, 2): (1, 0), (2, 1): (1, 0), (3, 0): (1, 0), (2, 2): (1, 1), (6, 0): (1, 1)}
     left = {r.doc_id: r.text for r in without_repeats(docs).collect()}
-    assert left == {1: f"{LINE}\nshort", 2: "own words of the second document stand here\nshort", 4: None, 5: "", 6: "short"}
+    assert left == {1: f"{LINE}\nshort", 2: "own words of the second document stand here", 4: None, 5: ""}
     assert without_repeats(docs).columns == docs.columns
 
 
+def test_short_lines_repeat_only_if_equal(documents):
+    docs = documents((1, "Read more\n \n\r\n}"), (2, "Read more\n \n\r\nRead more."), (3, "}\n\r\n "), (4, " \n\r"))
+    assert {(r.doc_id, r.place, r.first_doc, r.first_place) for r in repeated_lines(docs).collect()} == {(2, 0, 1, 0), (3, 0, 1, 3)}
+    assert {r.doc_id: r.text for r in without_repeats(docs).collect()} == {1: "Read more\n \n\r\n}", 2: " \n\r\nRead more.", 4: " \n\r"}
+
+
 def test_repeated_lines_without_words_or_rows(documents):
     rule = "-" * 50
     assert [r.doc_id for r in repeated_lines(documents((1, rule), (2, rule), (3, "=" * 50))).collect()] == [2]
