@@ -93,13 +93,14 @@ def _blocks(docs: DataFrame, keep: list[str], text_col: str, block_bytes: int) -
     return docs.select(row, F.col(text_col).alias("text"), F.pmod(F.xxhash64(text_col, *[f"`{c}`" for c in keep]), F.lit(blocks)).alias("block")), blocks
 
 
-def learn_model(docs: DataFrame, order: int = 2, text_col: str = "text", block_bytes: int = 8 << 20) -> DataFrame:
+def learn_model(docs: DataFrame, order: int = 2, text_col: str = "text", block_bytes: int = 8 << 20, id_col: str = "doc_id") -> DataFrame:
     """Counts all n-grams up to ``order`` words and returns the model: a trie per part.
 
     Words are separated by white space, A-Z count as a-z, and each text ends in a word of its own.
-    Null texts count as empty. Without documents the model is empty and knows no word.
+    Null texts count as empty. Without documents the model is empty and knows no word. ``id_col``
+    spreads the copies of a text over all blocks.
     """
-    texts, blocks = _blocks(docs, [], text_col, block_bytes)
+    texts, blocks = _blocks(docs, [id_col], text_col, block_bytes)
     parts = max(1, blocks // 4)
 
     def count(table: pa.Table) -> pa.Table:
@@ -114,7 +115,7 @@ def learn_model(docs: DataFrame, order: int = 2, text_col: str = "text", block_b
         row = {"part": table.column("part")[0].as_py(), "tokens": int(counts[words].sum()), "vocabulary": len(np.unique(heads[words])), "trie": build(heads, tails, counts)}
         return pa.Table.from_pylist([row], pa.schema([("part", pa.int64()), ("tokens", pa.int64()), ("vocabulary", pa.int64()), ("trie", pa.list_(pa.binary()))]))
 
-    return written(texts.groupBy("block").applyInArrow(count, GRAMS).groupBy("part").applyInArrow(merge, MODEL))
+    return written(texts.select("block", "text").groupBy("block").applyInArrow(count, GRAMS).groupBy("part").applyInArrow(merge, MODEL))
 
 
 def score_texts(docs: DataFrame, model: DataFrame, keep: list[str], order: int = 2, text_col: str = "text", block_bytes: int = 8 << 20) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerloom.llm import language_model
 from ledgerloom.llm.language_model import learn_model, score_texts
 from ledgerloom.llm.mixing import mix, mixed_documents
 from ledgerloom.llm.ngram_trie import decode_monotone, encode_monotone
@@ -92,6 +93,14 @@ def test_language_model_equals_plain_counts(documents, order):
         assert math.isclose(got[key].score, blended(sequence, counts, order, sum(words.values()), len(words)), abs_tol=0.001 * len(sequence))
 
 
+def test_copies_of_a_text_are_counted_in_many_blocks(documents, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(language_model, "_blocks", lambda *options, deal=language_model._blocks: dealt.append(deal(*options)) or dealt[-1])
+    model = learn_model(documents(*[(k, "a b c d") for k in range(64)]), block_bytes=64)
+    assert model.agg(F.sum("tokens")).first()[0] == 64 * 5
+    assert dealt[0][0].groupBy("block").count().agg(F.max("count")).first()[0] < 32
+
+
 def test_scores_without_a_model_or_documents(documents):
     docs = documents((1, "a b"))
     r = score_texts(docs, learn_model(docs.limit(0)), ["doc_id"]).first()
