@@ -101,7 +101,7 @@ def learn_model(docs: DataFrame, order: int = 2, text_col: str = "text", block_b
     spreads the copies of a text over all blocks.
     """
     texts, blocks = _blocks(docs, [id_col], text_col, block_bytes)
-    parts = max(1, blocks // 4)
+    parts = max(1, blocks * (order - 1) // 4)  # longer n-grams are more: a part's share stays the same
 
     def count(table: pa.Table) -> pa.Table:
         columns = list(zip(*_packed(table.column("text").combine_chunks(), order, parts)))

@@ -65,10 +65,10 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores every document with a model that learned from six sevenths of them."""
+    """Scores every document with a model of three words that learned from six sevenths of them."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", (fold("doc_id", 7) == 2).alias("held_out"))
-    model = learn_model(docs.where(~F.coalesce("held_out", F.lit(False))))
-    scored = score_texts(docs, model, ["doc_id", "held_out"])
+    model = learn_model(docs.where(~F.coalesce("held_out", F.lit(False))), order=3)
+    scored = score_texts(docs, model, ["doc_id", "held_out"], order=3)
     tokens = model.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
     return scored.select("row.doc_id", "row.held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
