@@ -1,7 +1,7 @@
 """Keeps one of the lines that repeat across documents, word for word or nearly so.
 
-A line's set holds its character shingles: nine characters from the start of each word, and from
-each character in scripts without spaces. Their MinHash signature puts similar lines in shared
+A line's set holds its character shingles: nine characters from each place on, so runs without
+spaces are compared as a whole, too. Their MinHash signature puts similar lines in shared
 buckets, ``stars`` compares the whole sets there and finds the components of linked lines, and the
 first line of a component in order of document and place stays. Everything is built-in functions.
 """
@@ -18,11 +18,9 @@ BANDS, BAND_ROWS = 8, 3
 SKETCH = ["bits_0", "bits_1"]
 #: What a line needs to count as one.
 NOT_BLANK = r"[^\s\p{Z}]"
-#: Where shingles start, and their text.
-SHINGLE = (
-    r"(?:(?<![\p{L}\p{M}\p{N}])|(?=[฀-๿぀-ヿ㐀-鿿]))"  # Thai, Japanese, Chinese
-    r"(?=([\p{L}\p{N}].{0,8}))"
-)
+#: The nine characters from each place on, or the whole of a shorter line. The search also stops
+#: between the halves of characters that UTF-16 splits; no shingle starts there.
+SHINGLE = r"(?s)(?![\x{DC00}-\x{DFFF}])(?=(.{9}|^.+))"
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from ledgerloom.llm.components import component_labels
-from ledgerloom.llm.lines import repeated_lines, without_repeats
+from ledgerloom.llm.lines import repeated_lines, shingles, without_repeats
 from ledgerloom.llm.near_duplicates import near_duplicates
 
 WORDS = [a + b for a in "ba ce di fo gu ha ji ko lu me".split() for b in "ran tel sim dop".split()]
@@ -83,6 +85,20 @@ def test_short_lines_repeat_only_if_equal(documents):
     assert {r.doc_id: r.text for r in without_repeats(docs).collect()} == {1: "Read more\n \n\r\n}", 2: " \n\r\nRead more.", 4: " \n\r"}
 
 
+def test_lines_without_spaces_are_compared_whole(documents):
+    rng = random.Random(5)
+    start, one, other = ("".join(rng.choice("ACGTកខគ") for _ in range(size)) for size in (9, 120, 120))
+    docs = documents((1, start + one), (2, start + other), (3, "GG" + one))
+    assert [(r.doc_id, r.first_doc) for r in repeated_lines(docs).collect()] == [(3, 1)]
+
+
+def test_shingles_start_at_every_character(spark):
+    lines = ["two words 😀é", "short", "123456789", "a\rb\u2028c 😀 d e"]
+    table = spark.createDataFrame(list(enumerate(lines)), "at long, line string")
+    for r in table.select("line", shingles(F.col("line")).alias("got"), F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("line") - 8)), lambda k: F.xxhash64(F.substring("line", k, F.lit(9)))).alias("want")).collect():
+        assert r.got == r.want, r.line
+
+
 def test_repeated_lines_without_words_or_rows(documents):
     rule = "-" * 50
     assert [r.doc_id for r in repeated_lines(documents((1, rule), (2, rule), (3, "=" * 50))).collect()] == [2]
