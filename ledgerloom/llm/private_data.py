@@ -2,9 +2,9 @@
 
 Patterns find emails, ip addresses, card and phone numbers. A word near such data can reveal it as
 well: a name that stands beside one address, and hardly anywhere else, is as good as the address.
-The corpus tells which words do. For each word and each protected value, the contexts in which
-they meet are counted, and all texts with the word; the share of the word's texts that belong to
-the value says how surely the word points to it. Words above the threshold are marked in every text
+The corpus tells which words do. For each word and each protected value, the contexts and
+the texts in which they meet are counted, and all texts with the word; the share of the word's
+texts that belong to the value says how surely the word points to it. Words above the threshold are marked in every text
 and replaced by their kind. Everything is built-in functions.
 """
 
@@ -86,20 +86,24 @@ def base_spans(text: Column) -> Column:
 def revealing_words(texts: DataFrame, spans: DataFrame, near_chars: int, min_contexts: int, min_share: float) -> DataFrame:
     """Words that reveal a protected value: word and bits, the information that they give on it.
 
-    texts: text. spans: text and its spans. Equal surroundings, as in copies, count once.
+    texts: text. spans: text and its spans. Equal texts count once, and so do equal surroundings.
+    Words that reach out of a value's surroundings aren't near it.
     """
     word = lambda text: F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
-    around = spans.select("text", F.explode("spans").alias("s")).select(
+    before = F.col("text").substr(F.greatest(F.lit(1), F.col("s.start") - near_chars).cast("int"), F.least(F.lit(near_chars + 1), F.col("s.start")).cast("int"))
+    after = F.col("text").substr((F.col("s.stop") + 1).cast("int"), F.lit(near_chars + 1))
+    inner = lambda part, edge: F.when(F.length(part) > near_chars, F.regexp_replace(part, edge, "")).otherwise(part)
+    near = spans.select("text", F.explode("spans").alias("s")).select(
+        F.xxhash64("text").alias("text_id"),
         F.lower("s.value").alias("value"),
-        F.concat_ws(
-            "\n",
-            F.col("text").substr(F.greatest(F.lit(1), F.col("s.start") + 1 - near_chars).cast("int"), F.least(F.lit(near_chars), F.col("s.start")).cast("int")),
-            F.col("text").substr((F.col("s.stop") + 1).cast("int"), F.lit(near_chars)),
-        ).alias("context"),
+        F.concat_ws("\n", inner(before, rf"(?s)^(?:{WORD}|.)"), inner(after, rf"(?s)(?:{WORD}|.)\z")).alias("context"),
     )
-    met = around.distinct().select("value", F.explode(F.array_distinct(word(F.col("context")))).alias("word"))
-    met = met.where("length(word) > 3").groupBy("value", "word").agg(F.count("*").alias("together")).where(F.col("together") >= min_contexts)
-    uses = texts.select(F.explode(F.array_distinct(word(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    near = near.distinct()
+    around = near.select("value", "context")
+    met = near.select("text_id", "value", F.xxhash64("context").alias("context"), F.explode(F.array_distinct(word(F.col("context")))).alias("word"))
+    met = met.groupBy("value", "word").agg(F.count_distinct("context").alias("contexts_met"), F.count_distinct("text_id").alias("together"))
+    met = met.where(F.col("contexts_met") >= min_contexts).drop("contexts_met")
+    uses = texts.distinct().select(F.explode(F.array_distinct(word(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     values = around.distinct().groupBy("value").agg(F.count("*").alias("contexts"))
     total = around.distinct().agg(F.count("*").alias("all"))
     share = F.col("together") / F.greatest("texts", "together")
@@ -114,8 +118,8 @@ def find_private_data(
 
     spans: (kind, start, stop, value) for emails, ips, cards and phones, then words of kind "term"
     that reveal such a value: they stand within ``near_chars`` characters of it in ``min_contexts``
-    different places or more, and at least ``min_share`` of all texts with the word are such
-    places. clean_text has each span replaced by its kind, as in ``<email>``; where spans overlap,
+    different contexts or more, and in at least ``min_share`` of all different texts with the word.
+    clean_text has each span replaced by its kind, as in ``<email>``; where spans overlap,
     the first counts. A null text has no spans and stays null. Rows that repeat an id share their
     terms, which each text is then searched for.
     """

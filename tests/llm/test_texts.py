@@ -150,3 +150,13 @@ def test_words_that_reveal_an_address_are_removed(documents):
     assert got[10].clean_text == rows[5][1]
     assert "z@corp.example" not in got[0].clean_text and "<email>" in got[0].clean_text
     assert find_private_data(documents().limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("ending", ["", " {}"])
+def test_copies_and_short_names_reveal_an_address(documents, ending):
+    common = "we ask at the office now and then about one two three items, "
+    text = "".join(f"{common * 2}ask Kim at k@corp.example {n} now " for n in ("one", "two", "three"))
+    rows = [(k, text + ending.format(k)) for k in range(20)] + [(100 + k, f"{common}{k}") for k in range(50)]
+    rows += [(200 + k, f"Xlee{' ' * 57}v@corp.example {k}") for k in range(5)] + [(300, "Kim called"), (301, "lee side")]
+    got = {r.doc_id: r.clean_text for r in find_private_data(documents(*rows)).collect()}
+    assert (got[300], got[301], got[100]) == ("<term> called", "lee side", rows[20][1])
