@@ -68,9 +68,20 @@ def export_csv(df: DataFrame, path: str) -> str:
     if df.isEmpty():
         lines = df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1)
     lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
+    _name_as_csv(df.sparkSession, path)
     return path
 
 
+def _name_as_csv(spark: SparkSession, folder: str) -> None:
+    """Gives the text files just written to ``folder`` the ending that says what they hold."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in files.listStatus(path):
+        name = status.getPath().getName()
+        if name.endswith(".txt"):
+            files.rename(status.getPath(), spark._jvm.org.apache.hadoop.fs.Path(path, name[:-4] + ".csv"))
+
+
 def _quoted(text: str) -> str:
     needs = any(c in text for c in ',"\r\n') or text != text.strip()
     return '"' + text.replace('"', '""') + '"' if needs else text

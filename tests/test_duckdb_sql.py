@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, duck_query
+from comparison import assert_same_rows, duck_query
 
 from ledgerloom.plans import extraction_sql as XS
 from ledgerloom.plans import jobs

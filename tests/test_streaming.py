@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import rows_of
+from comparison import rows_of
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import validate_tables
