@@ -11,9 +11,12 @@ from ledgerloom.llm.language_model import learn_model, score_texts
 from ledgerloom.llm.lines import repeated_lines
 from ledgerloom.llm.mixing import mix
 from ledgerloom.llm.near_duplicates import near_duplicates
+from ledgerloom.llm.neighbours import nearest_neighbours
 from ledgerloom.llm.private_data import KINDS, find_private_data
 from ledgerloom.llm.quality import passes, quality_ledger
+from ledgerloom.llm.repetition import find_repetitions
 from ledgerloom.llm.urls import judge_urls
+from ledgerloom.llm.whitening import whiten
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -105,3 +108,33 @@ def contamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "row.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), sha256_of_list(F.col("items")).alias("items_sha256"), (n_hit > 0).alias("contaminated")
     )
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document, and digests of them and of the text without repeats."""
+    found = find_repetitions(docs, ["doc_id"])
+    as_long = lambda run, name: run[name].cast("decimal(38,0)")
+    stronger = lambda best, run: F.when(as_long(run, "length") * best["period"] > as_long(best, "length") * run["period"], run).otherwise(best)
+    # Runs come by start and period, so the first of equally strong ones stays.
+    strongest = F.when(F.size("runs") > 0, F.aggregate("runs", F.col("runs")[0], stronger))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    digests = [F.sha2(text.cast("binary"), 256).alias(name) for name, text in (("runs_sha256", F.array_join(lines, "")), ("collapsed_sha256", F.col("collapsed")))]
+    found = found.select("row.doc_id", "n_words", F.size("runs").cast("long").alias("n_runs"), strongest.alias("top"), *digests)
+    exponent = F.floor(F.lit(1000) * F.col("top.length") / F.col("top.period")).cast("long")
+    return found.select("doc_id", "n_runs", "top.start", "top.length", "top.period", exponent.alias("exponent_milli"), "runs_sha256", "collapsed_sha256", "n_words")
+
+
+def whitened_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding."""
+    found = whiten(table(spark, data_dir, "embeddings"), ["vec_id"])
+    explained = F.element_at(F.array(*[F.lit(v) for v in found.explained]).cast("array<double>"), F.col("component"))
+    values = found.rows.select("row.vec_id", F.expr("try_cast(deviation as long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return values.withColumn("component", F.col("at") + 1).select(
+        "vec_id", "component", F.lit(found.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(found.identity_error).alias("identity_error")
+    )
+
+
+def similar_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    found = nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
