@@ -8,6 +8,7 @@ columns scan a table once: every row yields the array of rules it breaks, and
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,18 +41,44 @@ def _explode_rules(df: DataFrame, table: str, flagged: list[Column]) -> DataFram
     )
 
 
+def _not_null_flags(cols: Sequence[str]) -> list[Column]:
+    return [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in cols]
+
+
+def _outside(col: str, values: Sequence[str]) -> Column:
+    return F.col(col).isNotNull() & ~F.col(col).isin(*values)
+
+
+def _width_flags(limits: Mapping[str, int], amount_cols: Sequence[str], digits: int) -> list[Column]:
+    flagged = [F.when(F.length(c) > n, F.lit(f"width:{c}")) for c, n in limits.items()]
+    return flagged + [
+        F.when(F.length(F.regexp_replace(F.abs(F.col(c)).cast("string"), r"\..*$", "")) > digits, F.lit(f"width:{c}"))
+        for c in amount_cols
+    ]
+
+
+def row_rules(table: str) -> Column:
+    """The rules that a row of ``table`` breaks by its own values: everything but keys and references."""
+    flagged = _not_null_flags(REQUIRED_COLUMNS[table])
+    if table in STATUS_DOMAINS:
+        col, values = STATUS_DOMAINS[table]
+        flagged.append(F.when(_outside(col, values), F.lit(f"domain:{col}")))
+    if table == "supplier_data":
+        flagged.append(F.when(~F.col("supp_email").like("%@%.%"), F.lit("email")))
+    flagged += _width_flags(COLUMN_WIDTHS[table], AMOUNT_COLUMNS.get(table, []), AMOUNT_DIGITS)
+    return F.filter(F.array(*flagged), lambda r: r.isNotNull())
+
+
 def check_not_null(df: DataFrame, table: str, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per row and required column that is NULL; empty strings are not NULL."""
-    cols = list(cols if cols is not None else REQUIRED_COLUMNS[table])
-    return _explode_rules(df, table, [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in cols])
+    return _explode_rules(df, table, _not_null_flags(cols if cols is not None else REQUIRED_COLUMNS[table]))
 
 
 def check_domain(df: DataFrame, table: str, col: str | None = None, values: Sequence[str] | None = None) -> DataFrame:
     """Rows whose value lies outside the allowed set, compared exactly; NULL is left to not-null."""
     if col is None or values is None:
         col, values = STATUS_DOMAINS[table]
-    bad = F.col(col).isNotNull() & ~F.col(col).isin(*values)
-    return df.where(bad).select(
+    return df.where(_outside(col, values)).select(
         F.lit(table).alias("table_name"), F.lit(f"domain:{col}").alias("rule"), key_text(df, table).alias("row_key")
     )
 
@@ -112,31 +139,20 @@ def check_width(
     digits: int = AMOUNT_DIGITS,
 ) -> DataFrame:
     """Text longer than its width in characters, and amounts with more than ``digits`` digits."""
-    limits = dict(limits if limits is not None else COLUMN_WIDTHS[table])
-    amount_cols = list(amount_cols if amount_cols is not None else AMOUNT_COLUMNS.get(table, []))
-    flagged = [F.when(F.length(c) > n, F.lit(f"width:{c}")) for c, n in limits.items()]
-    flagged += [
-        F.when(F.length(F.regexp_replace(F.abs(F.col(c)).cast("string"), r"\..*$", "")) > digits, F.lit(f"width:{c}"))
-        for c in amount_cols
-    ]
-    return _explode_rules(df, table, flagged)
+    limits = limits if limits is not None else COLUMN_WIDTHS[table]
+    amount_cols = amount_cols if amount_cols is not None else AMOUNT_COLUMNS.get(table, [])
+    return _explode_rules(df, table, _width_flags(limits, amount_cols, digits))
 
 
 def validate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every check of the normalized schema over the four tables, as one violation list."""
-    parts: list[DataFrame] = []
-    for name, df in tables.items():
-        parts.append(check_not_null(df, name))
-    for name in STATUS_DOMAINS:
-        parts.append(check_domain(tables[name], name))
-    parts.append(check_email(tables["supplier_data"]))
-    for name, df in tables.items():
-        parts.append(check_primary_key(df, name))
-    for child, column, parent, parent_column in FOREIGN_KEYS:
-        parts.append(check_foreign_key(tables[child], child, column, tables[parent], parent_column))
-    for name, df in tables.items():
-        parts.append(check_width(df, name))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    """Every check of the normalized schema over the four tables, as one violation list.
+
+    All rules that need one row only are judged in one pass per table.
+    """
+    parts = [
+        df.select(F.lit(name).alias("table_name"), F.explode(row_rules(name)).alias("rule"), key_text(df, name).alias("row_key"))
+        for name, df in tables.items()
+    ]
+    parts += [check_primary_key(df, name) for name, df in tables.items()]
+    parts += [check_foreign_key(tables[child], child, column, tables[parent], key) for child, column, parent, key in FOREIGN_KEYS]
+    return functools.reduce(DataFrame.unionByName, parts)

@@ -275,7 +275,7 @@ def _rules(df: DataFrame, flagged: list) -> DataFrame:
 
 
 def supplier_rule_flags() -> list:
-    """Rules on a kept supplier row: 'email' (format, or missing) and 'width'."""
+    """Rules on a kept supplier row: name, contact and address present, 'email' (format, or missing), 'width'."""
     width = (
         _longer("supplier_name", 100)
         | _longer("supp_contact_name", 100)
@@ -285,7 +285,8 @@ def supplier_rule_flags() -> list:
         | _longer("supp_email", 50)
     )
     email = F.col("supp_email").isNull() | ~F.col("supp_email").like("%@%.%")
-    return [F.when(email, F.lit("email")), F.when(width, F.lit("width"))]
+    missing = F.col("supplier_name").isNull() | F.col("supp_contact_name").isNull() | F.col("supp_address").isNull()
+    return [F.when(missing, F.lit("not_null")), F.when(email, F.lit("email")), F.when(width, F.lit("width"))]
 
 
 def header_rule_flags() -> list:
@@ -500,3 +501,20 @@ def quarantine_summary(prep: DataFrame) -> DataFrame:
         .groupBy("rule", *SUPPLIER_KEY)
         .agg(F.count_distinct("src_seq").alias("rows"))
     )
+
+
+def profile_patterns(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """How the values of each text column are written: its patterns, with counts and an example.
+
+    ``raw`` is the extract before its empty strings become NULL. In a pattern 'A' stands for a run
+    of letters and '9' for a digit; everything else stays. Rows are first counted per different
+    value, so patterns are worked out once per value.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    values = raw.select("src_seq", F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("src_seq").alias("first_seq")
+    )
+    pattern = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "A"), "[0-9]", "9")
+    return values.groupBy("column_name", pattern.alias("pattern")).agg(
+        F.sum("rows").alias("rows"), F.count("value").alias("distinct_values"), F.min_by("value", "first_seq").alias("example")
+    )

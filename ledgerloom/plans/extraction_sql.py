@@ -233,7 +233,10 @@ FROM marked WHERE watermark_at > extracted_at + INTERVAL 24 HOURS
 
 STAGING_VIOLATIONS = STAGING_PREPARED_CTES + """
 , rules AS (
-    SELECT src_seq, 'email' AS rule, order_ref FROM kept_suppliers
+    SELECT src_seq, 'not_null' AS rule, order_ref FROM kept_suppliers
+     WHERE supplier_name IS NULL OR supp_contact_name IS NULL OR supp_address IS NULL
+    UNION ALL
+    SELECT src_seq, 'email', order_ref FROM kept_suppliers
      WHERE supp_email IS NULL OR supp_email NOT LIKE '%@%.%'
     UNION ALL
     SELECT src_seq, 'width', order_ref FROM kept_suppliers
@@ -335,6 +338,7 @@ parents AS (SELECT order_ref FROM kept_headers UNION SELECT order_ref FROM order
 rules AS (
     SELECT src_seq FROM new_sup
      WHERE supp_email IS NULL OR supp_email NOT LIKE '%@%.%'
+        OR supplier_name IS NULL OR supp_contact_name IS NULL OR supp_address IS NULL
         OR length(supplier_name) > 100 OR length(supp_contact_name) > 100 OR length(supp_address) > 200
         OR length(mobile_number) > 15 OR length(phone_number) > 15 OR length(supp_email) > 50
     UNION ALL

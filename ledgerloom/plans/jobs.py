@@ -18,13 +18,20 @@ from ledgerloom.operators.joins import missing_rows, resolve_order_line_ids, res
 from ledgerloom.operators.ids import assign_dense_ids
 from ledgerloom.operators.routing import orders_in_period
 from ledgerloom.operators.sketches import heavy_hitters
+from ledgerloom.plans import audit
 from ledgerloom.plans import diagnostics as D
 from ledgerloom.plans import extraction as X
 from ledgerloom.plans import reports as R
 from ledgerloom.plans import risk
-from ledgerloom.plans.migration import attach_existing, empty_tables, load
-from ledgerloom.schemas import FOREIGN_KEYS, NORMALIZED_TABLES
-from ledgerloom.session import checkpoint_dir, new_run_id, store_root
+from ledgerloom.plans.commitments import open_commitments
+from ledgerloom.plans.forecast import invoice_forecast
+from ledgerloom.plans.migration import attach_existing, empty_tables, load, load_late_invoices
+from ledgerloom.plans.report_changes import load_and_update_report
+from ledgerloom.plans.schema_split import enforce_schema
+from ledgerloom.plans.supplier_history import supplier_history
+from ledgerloom.plans.supplier_master import merge_suppliers, misspelled_suppliers
+from ledgerloom.schemas import FOREIGN_KEYS, NORMALIZED_TABLES, STAGING_SCHEMA, STAGING_TEXT_COLUMNS
+from ledgerloom.session import checkpoint_dir, new_run_id, run_name, store_root
 from ledgerloom.sources.sinks import export_csv, read_csv, refresh_report
 from ledgerloom.sources.staging import scan_staging
 from ledgerloom.sources.store import TableStore
@@ -45,6 +52,19 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.order_details(read_tables(spark, data_dir))
 
 
+def _store(spark: SparkSession, job: str) -> TableStore:
+    """The job's own store for this run (see ``session.run_name``)."""
+    return TableStore(spark, store_root(spark, f"{job}/{run_name(spark)}"))
+
+
+def _loaded_store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+    """The job's store, which starts from the loaded tables of ``data_dir``."""
+    store = _store(spark, job)
+    if not store.tables():
+        attach_existing(store, {name: table_path(data_dir, name) for name in NORMALIZED_TABLES})
+    return store
+
+
 def _reports_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, store_root(spark, "reports"))
 
@@ -182,15 +202,20 @@ def migrate_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_staging_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat load against the loaded tables of ``data_dir``; rows added per table.
 
-    The loaded tables are attached to a fresh store as they are (no copy), and
-    the new rows are appended next to them.
+    The loaded tables are attached to the run's store as they are (no copy), and
+    the new rows are appended next to them. A second call under the same
+    ``spark.ledgerloom.run`` goes on with that store and adds nothing.
     """
-    store = TableStore(spark, store_root(spark, f"migrate_staging_incremental/{new_run_id()}"))
-    attach_existing(store, {name: table_path(data_dir, name) for name in NORMALIZED_TABLES})
+    store = _loaded_store(spark, data_dir, "migrate_staging_incremental")
     result = load(_prep(spark, data_dir), store)
     return result.added.withColumnRenamed("rows", "rows_added")
 
 
+def load_late_invoices_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments for loaded lines whose invoice came only with a later extract row."""
+    return load_late_invoices(_prep(spark, data_dir), _loaded_store(spark, data_dir, "load_late_invoices"))
+
+
 def orphan_staging_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.orphan_lines(_prep(spark, data_dir))
 
@@ -218,6 +243,25 @@ def approx_top_suppliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(stg, ["supplier_name", "supp_contact_name"], 0.01)
 
 
+def profile_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each text column of the raw extract is written: patterns with counts and an example."""
+    raw = spark.read.schema(STAGING_SCHEMA).parquet(table_path(data_dir, "po_staging"))
+    return X.profile_patterns(raw, STAGING_TEXT_COLUMNS)
+
+
+def misspelled_suppliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract supplier names that are probably misspelt names of loaded suppliers."""
+    return misspelled_suppliers(_staging(spark, data_dir), read_table(spark, data_dir, "supplier_data"))
+
+
+def supplier_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of every supplier's details, with the number of orders placed under each."""
+    run = _store(spark, "supplier_history").begin()
+    versions = supplier_history(_prep(spark, data_dir), run)
+    run.commit()
+    return versions
+
+
 # --- constraint checks on the loaded tables ------------------------------------------
 
 
@@ -254,6 +298,14 @@ def validate_normalized_tables_job(spark: SparkSession, data_dir: str) -> DataFr
     return K.validate_tables(read_tables(spark, data_dir).as_dict())
 
 
+def enforce_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits the loaded tables into clean tables and rejected rows; returns the rejected ones."""
+    run = _store(spark, "enforce_schema").begin()
+    rejected = enforce_schema(read_tables(spark, data_dir), run)
+    run.commit()
+    return rejected
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     result = parts[0]
     for p in parts[1:]:
@@ -349,6 +401,16 @@ def orders_in_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_in_period(read_table(spark, data_dir, "order_summary"))
 
 
+def refresh_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshes the details view and the three reports in one commit; rows and control totals."""
+    return R.refresh_reports(read_tables(spark, data_dir), _reports_store(spark))
+
+
+def invoice_report_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the repeat load and lists the invoice summary rows that it added or removed."""
+    return load_and_update_report(_prep(spark, data_dir), _loaded_store(spark, data_dir, "invoice_report_changes"))
+
+
 # --- formatting ----------------------------------------------------------------------------
 
 
@@ -421,13 +483,39 @@ def approx_order_total_quantiles_job(spark: SparkSession, data_dir: str) -> Data
     return D.approx_order_total_quantiles(read_table(spark, data_dir, "order_summary"))
 
 
+def open_commitments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines per supplier that were ordered but not invoiced at each month's end."""
+    return open_commitments(read_tables(spark, data_dir))
+
+
+def possible_double_billing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items billed at the same amount on several orders of one supplier within a month."""
+    return audit.possible_double_billing(read_tables(spark, data_dir))
+
+
+def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract against the loaded tables, order by order."""
+    return audit.load_reconciliation(_prep(spark, data_dir), read_tables(spark, data_dir))
+
+
+def invoice_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each supplier is expected to invoice in the next three months."""
+    return invoice_forecast(read_tables(spark, data_dir))
+
+
+def invoice_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which order lines each payment covers, and what is open or paid in excess."""
+    return audit.invoice_allocation(read_tables(spark, data_dir))
+
+
 # --- streaming ------------------------------------------------------------------------------
 
 
 def _stream_places(spark: SparkSession, name: str) -> tuple[TableStore, str]:
-    run_id = new_run_id()
-    store = TableStore(spark, store_root(spark, f"streams/{name}/{run_id}"))
-    return store, f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}/{run_id}"
+    """Store and checkpoint of a stream. Under a named run, a stopped stream goes on from both."""
+    run = run_name(spark)
+    store = TableStore(spark, store_root(spark, f"streams/{name}/{run}"))
+    return store, f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}/{run}"
 
 
 def staging_daily_counts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,6 +550,14 @@ def supplier_entity_resolution_job(spark: SparkSession, data_dir: str) -> DataFr
     return D.supplier_entity_resolution(read_table(spark, data_dir, "supplier_data"))
 
 
+def merge_duplicate_suppliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master row per supplier, with the orders of all rows that denote it."""
+    run = _store(spark, "merge_duplicate_suppliers").begin()
+    masters = merge_suppliers(read_table(spark, data_dir, "supplier_data"), read_table(spark, data_dir, "order_summary"), run)
+    run.commit()
+    return masters
+
+
 def pending_invoice_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment scored by its learnt risk of going pending."""
     scores, _ = risk.pending_risk(read_tables(spark, data_dir))

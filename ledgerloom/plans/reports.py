@@ -8,6 +8,7 @@ so no report ever parses formatted money back into numbers.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from ledgerloom.operators.joins import join_order_invoices, join_suppliers_by_na
 from ledgerloom.operators.ranking import nth_row, top_rows
 from ledgerloom.operators.routing import orders_in_period
 from ledgerloom.schemas import REPORT_PERIOD
+from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import ProcurementTables
 
 def rank_order() -> list:
@@ -112,8 +114,11 @@ def invoice_actions(details: DataFrame) -> DataFrame:
 
 def invoice_summary_report(details: DataFrame) -> DataFrame:
     """Per order and invoice: month, supplier, order total and status, invoice total, action."""
-    g = invoice_groups(details)
-    return g.select(
+    return format_invoice_summary(invoice_groups(details))
+
+
+def format_invoice_summary(groups: DataFrame) -> DataFrame:
+    return groups.select(
         "order_reference",
         month_period("order_period").alias("order_period"),
         "supplier_name",
@@ -138,7 +143,11 @@ def nth_highest_order(details: DataFrame, n: int = 2) -> DataFrame:
     Only the picked order's invoice references are gathered: the one-row pick
     is broadcast (its size is fixed) and joined back to the details.
     """
-    picked = nth_row(collapse_orders(details), rank_order(), n)
+    return format_picked_order(nth_row(collapse_orders(details), rank_order(), n), details)
+
+
+def format_picked_order(picked: DataFrame, details: DataFrame) -> DataFrame:
+    """The order in ``picked`` (one row or none) with its invoice references, formatted."""
     invoices = list_order_invoices(details.join(F.broadcast(picked.select("order_reference")), "order_reference"))
     return picked.join(invoices, "order_reference", "left").select(
         "order_reference",
@@ -176,8 +185,11 @@ def supplier_order_report(
     end: _dt.date = REPORT_PERIOD[1],
 ) -> DataFrame:
     """Per supplier contact: masked numbers, orders and distinct-total spend in the period."""
-    g = supplier_order_groups(orders_in_period(details, start, end, "order_period"), t.supplier_data)
-    return g.select(
+    return format_supplier_report(supplier_order_groups(orders_in_period(details, start, end, "order_period"), t.supplier_data))
+
+
+def format_supplier_report(groups: DataFrame) -> DataFrame:
+    return groups.select(
         "supplier_name",
         F.col("supp_contact_name").alias("supplier_contact_name"),
         mobile_mask("supp_mobile_number").alias("supplier_contact1"),
@@ -191,3 +203,39 @@ def supplier_order_report(
         F.col("supplier_contact1").asc_nulls_first(),
         F.col("supplier_contact2").asc_nulls_first(),
     )
+
+
+def refresh_reports(t: ProcurementTables, store: TableStore) -> DataFrame:
+    """Writes the details view once, derives the three reports from it, and publishes all four together.
+
+    Returns each table's number of rows and a control total: the sum of the amounts behind its
+    rows, before any formatting. The totals of the details and of the invoice summary are equal.
+    """
+    spark = store.spark
+    run = store.begin()
+
+    def work(name: str, df: DataFrame) -> DataFrame:
+        path = f"{run.folder}/_work/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    details = spark.read.parquet(run.write("purchase_order_details", order_details(t).drop("joined_rows"), mode="replace"))
+    invoices = work("invoice_groups", invoice_groups(details).drop("_member"))
+    second = work("second_order", nth_row(collapse_orders(details), rank_order(), 2))
+    suppliers = work("supplier_groups", supplier_order_groups(orders_in_period(details, *REPORT_PERIOD, "order_period"), t.supplier_data))
+    run.write("invoice_summary_report", format_invoice_summary(invoices), mode="replace")
+    run.write("second_highest_order", format_picked_order(second, details), mode="replace")
+    run.write("supplier_order_report", format_supplier_report(suppliers), mode="replace")
+    run.commit()
+    behind = {
+        "purchase_order_details": (details, "invoice_amount"),
+        "invoice_summary_report": (invoices, "invoice_total"),
+        "second_highest_order": (second, "order_total"),
+        "supplier_order_report": (suppliers, "distinct_total"),
+    }
+    totals = [
+        rows.agg(F.count(F.lit(1)).alias("rows_written"), F.coalesce(F.sum(F.col(amount).cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)").alias("control_total"))
+        .select(F.lit(name).alias("table_name"), "rows_written", "control_total")
+        for name, (rows, amount) in behind.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, totals)

@@ -62,12 +62,12 @@ def payment_facts(t: ProcurementTables) -> DataFrame:
     )
 
 
-def default_cutoff(facts: DataFrame, share: float = 0.75) -> _dt.date:
-    """The invoice date below which ``share`` of the payments fall."""
+def default_cutoff(facts: DataFrame, share: float = 0.75) -> _dt.date | None:
+    """The invoice date below which ``share`` of the payments fall; None without payments."""
     days = facts.select(F.datediff("invoice_date", F.lit("1970-01-01")).alias("d")).agg(
         F.percentile_approx("d", share, 10_000)
     ).first()[0]
-    return _dt.date(1970, 1, 1) + _dt.timedelta(days=int(days))
+    return None if days is None else _dt.date(1970, 1, 1) + _dt.timedelta(days=int(days))
 
 
 def with_supplier_rates(facts: DataFrame, training: DataFrame) -> DataFrame:
@@ -81,9 +81,15 @@ def with_supplier_rates(facts: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def pending_risk(t: ProcurementTables, cutoff: _dt.date | None = None) -> tuple[DataFrame, DataFrame]:
-    """Scores every payment; returns (scores, held-out rows with their scores)."""
+    """Scores every payment; returns (scores, held-out rows with their scores).
+
+    Without any dated payment both are empty.
+    """
     facts = payment_facts(t).where(F.col("invoice_date").isNotNull())
     cutoff = cutoff or default_cutoff(facts)
+    if cutoff is None:
+        nothing = facts.select("payment_id", "supplier_id", "invoice_date", "pending", F.lit(0.0).alias("risk_score"), F.lit(False).alias("held_out"))
+        return nothing, nothing
     training = facts.where(F.col("invoice_date") < F.lit(cutoff))
     featured = with_supplier_rates(facts, training)
     model = Pipeline(

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 STORE_CONF = "spark.ledgerloom.store"
+RUN_CONF = "spark.ledgerloom.run"
 
 
 def build_session(app_name: str = "ledgerloom", master: str | None = None, **conf: str) -> SparkSession:
@@ -64,3 +65,11 @@ def store_root(spark: SparkSession, name: str) -> str:
 def new_run_id() -> str:
     """A run id that sorts by start time and is unique across concurrent runs."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def run_name(spark: SparkSession) -> str:
+    """The run that a job belongs to: ``spark.ledgerloom.run``, or a new one.
+
+    A job under a run of the same name goes on with the store and the checkpoint of the one before.
+    """
+    return spark.conf.get(RUN_CONF, None) or new_run_id()

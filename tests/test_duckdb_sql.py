@@ -13,6 +13,7 @@ import os
 import pytest
 from comparison import assert_same_rows, duck_query
 
+from ledgerloom.plans import audit_sql as AS
 from ledgerloom.plans import extraction_sql as XS
 from ledgerloom.plans import jobs
 from ledgerloom.plans import reports_sql as RS
@@ -88,6 +89,15 @@ CASES = {
     "check_primary_key": (jobs.check_primary_key_job, RS.CHECK_PRIMARY_KEY),
     "check_foreign_key": (jobs.check_foreign_key_job, RS.CHECK_FOREIGN_KEY),
     "check_width": (jobs.check_width_job, RS.CHECK_WIDTH),
+    "open_commitments": (jobs.open_commitments_job, AS.OPEN_COMMITMENTS),
+    "possible_double_billing": (jobs.possible_double_billing_job, AS.POSSIBLE_DOUBLE_BILLING),
+    "load_reconciliation": (jobs.load_reconciliation_job, AS.LOAD_RECONCILIATION),
+    "invoice_allocation": (jobs.invoice_allocation_job, AS.INVOICE_ALLOCATION),
+    "enforce_schema": (jobs.enforce_schema_job, AS.ENFORCE_SCHEMA),
+    "supplier_history": (jobs.supplier_history_job, AS.SUPPLIER_HISTORY),
+    "profile_staging": (jobs.profile_staging_job, AS.PROFILE_STAGING),
+    "refresh_reports": (jobs.refresh_reports_job, AS.REFRESH_REPORTS),
+    "load_late_invoices": (jobs.load_late_invoices_job, AS.LOAD_LATE_INVOICES),
     "validate_normalized_tables": (jobs.validate_normalized_tables_job, RS.VALIDATE_NORMALIZED_TABLES),
 }
 

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
+from builders import header, line, staging
 from comparison import rows_of
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import validate_tables
 from ledgerloom.operators.routing import row_kind
+from ledgerloom.plans import jobs
 from ledgerloom.plans.extraction import first_rows, prepare_staging, staging_violations
 from ledgerloom.plans.migration import current_tables, empty_tables, load
+from ledgerloom.session import RUN_CONF
 from ledgerloom.sources.staging import scan_staging
 from ledgerloom.sources.store import TableStore
 from ledgerloom.sources.tables import table_path
@@ -136,3 +140,27 @@ def test_stream_load_equals_the_batch_load(spark, extract, arriving):
     joined = streamed.order_summary.join(streamed.supplier_data, "supplier_id").select("order_ref", "supplier_name")
     want = batch.order_summary.join(batch.supplier_data, "supplier_id").select("order_ref", "supplier_name")
     assert rows_of(joined) == rows_of(want)
+    # every bad row is set aside with the rules that it breaks
+    quarantine = store.read(MS.QUARANTINE, "src_seq long, rule string, order_ref string")
+    assert rows_of(quarantine) == rows_of(staging_violations(prepare_staging(extract)))
+
+
+def test_stream_quarantines_a_repeated_line_without_a_readable_amount(spark, tmp_path):
+    rows = [header(1, 1), line(2, 1, 1, amount="500"), line(3, 1, 1, amount="five"), line(4, 1, 1, amount="five")]
+    for i, row in enumerate(rows):
+        staging(spark, [row]).coalesce(1).write.parquet(str(tmp_path / f"in/part={i}"))
+    store, checkpoint = places(spark, "bad-amounts")
+    MS.run_migration(spark, str(tmp_path / "in/*"), store, checkpoint, max_files_per_trigger=1)
+    found = store.read(MS.QUARANTINE, "src_seq long, rule string, order_ref string")
+    assert {(r.src_seq, r.rule) for r in found.collect()} == {(3, "line_amount"), (4, "line_amount")}
+
+
+def test_named_run_goes_on_after_a_stop(spark, sf0001):
+    spark.conf.set(RUN_CONF, f"test-{uuid.uuid4().hex}")
+    try:
+        first = rows_of(jobs.staging_daily_counts_stream_job(spark, sf0001))
+        assert rows_of(jobs.staging_daily_counts_stream_job(spark, sf0001)) == first
+        assert {r.rows_added for r in jobs.migrate_staging_incremental_job(spark, sf0001).collect()} != {0}
+        assert {r.rows_added for r in jobs.migrate_staging_incremental_job(spark, sf0001).collect()} == {0}
+    finally:
+        spark.conf.unset(RUN_CONF)
