@@ -215,7 +215,7 @@ def extract_orders(prep: DataFrame, bounds: list | None = None) -> DataFrame:
     )
 
 
-def _numbered_lines(prep: DataFrame, bounds: list | None) -> DataFrame:
+def numbered_lines(prep: DataFrame, bounds: list | None) -> DataFrame:
     return assign_dense_ids(kept_lines(prep), "src_seq", "order_line_id", bounds=bounds)
 
 
@@ -250,12 +250,12 @@ def payments_of(lines: DataFrame, bounds: list | None = None, start=0) -> DataFr
 
 def extract_order_lines(prep: DataFrame, bounds: list | None = None) -> DataFrame:
     """Order line rows with ids dense from 1 in the kept rows' src_seq order."""
-    return line_table_columns(_numbered_lines(prep, bounds))
+    return line_table_columns(numbered_lines(prep, bounds))
 
 
 def extract_invoice_payments(prep: DataFrame, bounds: list | None = None) -> DataFrame:
     """Payment rows: a repeated line's invoice is dropped, even when the kept row had none."""
-    return payments_of(_numbered_lines(prep, bounds), bounds)
+    return payments_of(numbered_lines(prep, bounds), bounds)
 
 
 # --- quarantine rules ------------------------------------------------------------
@@ -368,30 +368,11 @@ def local_rule_set() -> F.Column:
     return F.filter(flags, lambda r: r.isNotNull())
 
 
-def staging_violations(prep: DataFrame) -> DataFrame:
+def violations_of_first_rows(rows: DataFrame, extra_parents: DataFrame | None = None) -> DataFrame:
     """Every (src_seq, rule) whose kept values would break a constraint of the tables.
 
-    Rules that depend on other rows (which row wins a key, whether a parent
-    header exists) are judged over the whole extract. Each kind of survivor is
-    its own partial aggregate, so every branch reads only the columns it needs.
-    """
-    lines = kept_lines(prep)
-    headers = kept_headers(prep)
-    parts = [
-        supplier_violations(kept_suppliers(prep)),
-        header_violations(headers),
-        line_amount_violations(prep),
-        line_violations(lines, headers.select("order_ref")),
-        payment_violations(lines),
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.dropDuplicates(["src_seq", "rule"])
-
-
-def violations_of_first_rows(rows: DataFrame, extra_parents: DataFrame | None = None) -> DataFrame:
-    """The quarantine rules over :func:`first_rows` output (written, or a stream's state).
+    ``rows`` is :func:`first_rows` output, written or a stream's state. Rules that depend on other
+    rows (which row wins a key, whether a parent header exists) are judged over the whole extract.
 
     ``extra_parents`` (one column, ``order_ref``) names loaded orders a line may
     also belong to, for repeat loads.
@@ -417,6 +398,15 @@ def violations_of_first_rows(rows: DataFrame, extra_parents: DataFrame | None =
     return result.dropDuplicates(["src_seq", "rule"])
 
 
+def staging_violations(prep: DataFrame) -> DataFrame:
+    """The quarantine list of a prepared extract.
+
+    Each rule set reads the survivors again. For a large extract write :func:`first_rows` once and use
+    :func:`violations_of_first_rows`.
+    """
+    return violations_of_first_rows(first_rows(prep))
+
+
 # --- diagnostics on the extract -----------------------------------------------------
 
 
@@ -492,9 +482,12 @@ def name_variants(prep: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_summary(prep: DataFrame) -> DataFrame:
-    """Quarantined staging rows per rule and supplier: which sources send which bad rows."""
-    rules = staging_violations(prep)
+def quarantine_summary(prep: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """Quarantined staging rows per rule and supplier: which sources send which bad rows.
+
+    ``rules`` is the quarantine list, if it has been worked out already.
+    """
+    rules = staging_violations(prep) if rules is None else rules
     who = prep.select("src_seq", *SUPPLIER_KEY)
     return (
         rules.join(who, "src_seq")

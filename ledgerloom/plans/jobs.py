@@ -23,6 +23,7 @@ from ledgerloom.plans import diagnostics as D
 from ledgerloom.plans import extraction as X
 from ledgerloom.plans import reports as R
 from ledgerloom.plans import risk
+from ledgerloom.plans.catalogue import item_catalogue
 from ledgerloom.plans.commitments import open_commitments
 from ledgerloom.plans.forecast import invoice_forecast
 from ledgerloom.plans.migration import attach_existing, empty_tables, load, load_late_invoices
@@ -52,6 +53,13 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.order_details(read_tables(spark, data_dir))
 
 
+def _written(rows: DataFrame, job: str) -> DataFrame:
+    """The rows, written once to a folder of their own, so that later steps don't compute them again."""
+    path = f"{store_root(rows.sparkSession, job)}/{new_run_id()}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _store(spark: SparkSession, job: str) -> TableStore:
     """The job's own store for this run (see ``session.run_name``)."""
     return TableStore(spark, store_root(spark, f"{job}/{run_name(spark)}"))
@@ -144,8 +152,10 @@ def extract_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_invoice_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines are written once, as payments are numbered on their own."""
     prep = _prep(spark, data_dir)
-    return X.extract_invoice_payments(prep, X.staging_bounds(prep))
+    bounds = X.staging_bounds(prep)
+    return X.payments_of(_written(X.numbered_lines(prep, bounds), "extract_invoice_payments"), bounds)
 
 
 def assign_surrogate_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,12 +194,13 @@ def missing_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.staging_violations(_prep(spark, data_dir))
+    """The quarantine list. Survivors of all kinds are found and written in one pass over the extract."""
+    return X.violations_of_first_rows(_written(X.first_rows(_prep(spark, data_dir)), "staging_violations"))
 
 
 def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined staging rows per rule and supplier."""
-    return X.quarantine_summary(_prep(spark, data_dir))
+    return X.quarantine_summary(_prep(spark, data_dir), staging_violations_job(spark, data_dir))
 
 
 def migrate_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -503,6 +514,11 @@ def invoice_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_forecast(read_tables(spark, data_dir))
 
 
+def item_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each supplier charges for each item, whatever words it adds to the item's name."""
+    return item_catalogue(read_tables(spark, data_dir))
+
+
 def invoice_allocation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which order lines each payment covers, and what is open or paid in excess."""
     return audit.invoice_allocation(read_tables(spark, data_dir))

@@ -28,7 +28,6 @@ from ledgerloom.operators.aggregates import (
     collapse_orders,
     invoice_action,
     invoice_groups,
-    list_order_invoices,
     supplier_order_groups,
 )
 from ledgerloom.operators.joins import join_order_invoices, join_suppliers_by_name
@@ -140,16 +139,26 @@ def ranked_orders(details: DataFrame, top: int = 100) -> DataFrame:
 def nth_highest_order(details: DataFrame, n: int = 2) -> DataFrame:
     """The order at position ``n`` by total (ties by order number), formatted; no row if too few.
 
-    Only the picked order's invoice references are gathered: the one-row pick
-    is broadcast (its size is fixed) and joined back to the details.
+    The order is picked first. Its number then filters the details, down to the scan of the orders,
+    before its invoice references are gathered.
     """
-    return format_picked_order(nth_row(collapse_orders(details), rank_order(), n), details)
-
-
-def format_picked_order(picked: DataFrame, details: DataFrame) -> DataFrame:
-    """The order in ``picked`` (one row or none) with its invoice references, formatted."""
-    invoices = list_order_invoices(details.join(F.broadcast(picked.select("order_reference")), "order_reference"))
-    return picked.join(invoices, "order_reference", "left").select(
+    picked = nth_row(collapse_orders(details), rank_order(), n).select("order_reference").first()
+    if picked is None:
+        return format_order_with_invoices(details.where(F.lit(False)))
+    return format_order_with_invoices(details.where(F.col("order_reference").eqNullSafe(F.lit(picked[0]))))
+
+
+def format_order_with_invoices(details: DataFrame) -> DataFrame:
+    """The order that all rows of ``details`` belong to, with its invoice references, formatted."""
+    invoices = F.array_sort(F.collect_set("invoice_reference"))
+    order = details.groupBy("order_reference").agg(
+        F.max("order_period").alias("order_date"),
+        F.max(F.upper("supplier_name")).alias("supplier_name"),
+        F.max("order_total").alias("order_total"),
+        F.max("order_status").alias("order_status"),
+        F.when(F.size(invoices) > 0, F.array_join(invoices, "|")).alias("invoice_references"),
+    )
+    return order.select(
         "order_reference",
         long_date("order_date").alias("order_period"),
         "supplier_name",
@@ -222,9 +231,10 @@ def refresh_reports(t: ProcurementTables, store: TableStore) -> DataFrame:
     details = spark.read.parquet(run.write("purchase_order_details", order_details(t).drop("joined_rows"), mode="replace"))
     invoices = work("invoice_groups", invoice_groups(details).drop("_member"))
     second = work("second_order", nth_row(collapse_orders(details), rank_order(), 2))
+    picked = second.select(F.col("order_reference").alias("_picked"))  # one row at most
     suppliers = work("supplier_groups", supplier_order_groups(orders_in_period(details, *REPORT_PERIOD, "order_period"), t.supplier_data))
     run.write("invoice_summary_report", format_invoice_summary(invoices), mode="replace")
-    run.write("second_highest_order", format_picked_order(second, details), mode="replace")
+    run.write("second_highest_order", format_order_with_invoices(details.join(F.broadcast(picked), F.col("order_reference").eqNullSafe(F.col("_picked")), "left_semi")), mode="replace")
     run.write("supplier_order_report", format_supplier_report(suppliers), mode="replace")
     run.commit()
     behind = {

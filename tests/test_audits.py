@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import validate_tables
 from ledgerloom.plans import audit
+from ledgerloom.plans.catalogue import item_catalogue, items_of
 from ledgerloom.plans.commitments import open_commitments
 from ledgerloom.plans.extraction import prepare_staging
 from ledgerloom.plans.forecast import chances_by_month, invoice_forecast
@@ -159,3 +160,18 @@ def test_late_invoices_are_loaded_once(spark, store):
     assert [(r.payment_id, r.src_seq, r.invoice_reference) for r in load_late_invoices(prep, store).collect()] == [(2, 11, "INV_3")]
     assert load_late_invoices(prep, store).count() == 0
     assert current_tables(store).invoice_payment.count() == 2
+
+
+def test_endings_that_follow_many_items_are_additions(spark):
+    names = ["DRILL", "CHAIR", "PAPER A4", "DESK LAMP", "ROUTER"]
+    texts = names + [f"{n} HEAVY DUTY" for n in names] + ["PAPER", "CHAIR LEG", ""]
+    found = {r.description: r["item"] for r in items_of(spark.createDataFrame([(t,) for t in texts], "description string")).collect()}
+    assert found == {t: t.replace(" HEAVY DUTY", "") for t in texts}
+
+
+def test_catalogue_counts_every_line_with_an_order(spark, sf001):
+    t = read_tables(spark, sf001)
+    found = item_catalogue(t).agg(F.sum("order_lines"), F.count_distinct("item"), F.count_if(F.expr("lowest_amount > median_amount OR median_amount > highest_amount"))).first()
+    lines = t.order_line_details.where("order_description IS NOT NULL").join(t.order_summary, F.col("order_parent_ref") == t.order_summary["order_ref"], "left_semi")
+    assert (found[0], found[2]) == (lines.count(), 0)
+    assert found[1] < lines.select("order_description").distinct().count() / 3
