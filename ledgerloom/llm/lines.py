@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.stars import crowded, linked_groups
-from ledgerloom.llm.storage import written
+from ledgerloom.llm.storage import leaves_only_its_result, written
 
 BANDS, BAND_ROWS = 8, 3
 SKETCH = ["bits_0", "bits_1"]
@@ -52,24 +52,23 @@ def sketch_bits(hashes: Column, word: int) -> Column:
     )
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, min_chars: int = 30, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+@leaves_only_its_result
+def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines to remove: doc_id, place (from 0) and the line that stays for it, first_doc and first_place.
 
     Lines are equal, or their sets of character shingles are at least ``percent`` % similar, or a
-    chain of such lines connects them. Lines shorter than ``min_chars`` characters have too few
-    shingles to be similar and only count as copies if they are equal. Blank lines always stay.
+    chain of such lines connects them. Blank lines always stay.
     Null texts have no lines. Rows that repeat an id count as
     one document each time: the first equal line stays in all of them. A null id sorts first.
     """
     lines = lines_of(docs, id_col, text_col)
-    hashes = F.when(F.length("line") >= min_chars, shingles(F.col("line"))).otherwise(F.array().cast("array<bigint>"))
-    signed = lines.select("line_id", hashes.alias("hashes"))
+    signed = lines.select("line_id", shingles(F.col("line")).alias("hashes"))
     bands = [f"band_{b}" for b in range(BANDS)]
     sketch = [sketch_bits(F.col("hashes"), k).alias(name) for k, name in enumerate(SKETCH)]
     signed = signed.select("line_id", F.size("hashes").alias("size"), *sketch, *[k.alias(name) for k, name in zip(band_keys(F.col("hashes")), bands)])
     distinct = signed.groupBy("line_id").agg(F.count("*").alias("copies"), *[F.min(c).alias(c) for c in ("size", *SKETCH, *bands)])
     distinct = written(distinct)
-    firsts = distinct.where("size > 0").withColumnRenamed("line_id", "node")
+    firsts = distinct.withColumnRenamed("line_id", "node")
     members = written(crowded(firsts.select("node", F.explode(F.array(*bands)).alias("band")), firsts.select("node", "size", *SKETCH)))
 
     def sets_of(nodes: DataFrame) -> DataFrame:

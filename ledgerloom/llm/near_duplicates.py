@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.stars import crowded, linked_groups
-from ledgerloom.llm.storage import written
+from ledgerloom.llm.storage import leaves_only_its_result, written
 from ledgerloom.llm.words import annotate, mix, run_hash, words_of
 
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -114,6 +114,7 @@ def whole_sets(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataF
     return annotate(docs, measure, "shingles array<long>", [id_col], text_col).select(F.col("row")[id_col].alias("doc_id"), "shingles")
 
 
+@leaves_only_its_result
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, bands: int = 25, band_rows: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

@@ -103,3 +103,15 @@ def test_repeated_lines_without_words_or_rows(documents):
     rule = "-" * 50
     assert [r.doc_id for r in repeated_lines(documents((1, rule), (2, rule), (3, "=" * 50))).collect()] == [2]
     assert repeated_lines(documents().limit(0)).count() == 0
+
+
+def test_short_lines_are_compared_too(documents):
+    made_up = documents((1, "Copyright 2020 Example Inc"), (2, "Copyright 2020 Example Inc."), (3, "Copyright"), (4, "no"), (5, "no"))
+    assert {(r.doc_id, r.first_doc) for r in repeated_lines(made_up).collect()} == {(2, 1), (5, 4)}
+
+
+def test_only_results_stay_on_disk(spark, documents, monkeypatch, tmp_path):
+    monkeypatch.setattr("ledgerloom.llm.storage.checkpoint_dir", lambda _: str(tmp_path))
+    found = repeated_lines(documents((1, "the same line"), (2, "the same line")))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert found.count() == 1
