@@ -128,7 +128,8 @@ def find_private_data(
     holders = written(base.where(F.size("spans") > 0).select("text", "spans"))
     terms = written(revealing_words(docs.select("text"), holders, near_chars, min_contexts, min_share))
     words = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    own = words.join(terms, "word").groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("terms"))
+    # Few documents hold such words. Once written their number is known, and the texts needn't be shuffled to meet them.
+    own = written(words.join(terms, "word").groupBy("doc_id").agg(F.sort_array(F.collect_set("word")).alias("terms")))
     rows = base.join(own, "doc_id", "left")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     free = lambda s: ~F.exists("spans", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
