@@ -62,12 +62,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     one document each time: the first equal line stays in all of them. A null id sorts first.
     """
     lines = lines_of(docs, id_col, text_col)
-    signed = lines.select("line_id", shingles(F.col("line")).alias("hashes"))
+    # Equal lines meet before their shingles are cut, so that only one of them is worked on.
+    signed = lines.groupBy("line_id", "line").agg(F.count("*").alias("copies")).select("line_id", "copies", shingles(F.col("line")).alias("hashes"))
     bands = [f"band_{b}" for b in range(BANDS)]
     sketch = [sketch_bits(F.col("hashes"), k).alias(name) for k, name in enumerate(SKETCH)]
-    signed = signed.select("line_id", F.size("hashes").alias("size"), *sketch, *[k.alias(name) for k, name in zip(band_keys(F.col("hashes")), bands)])
-    distinct = signed.groupBy("line_id").agg(F.count("*").alias("copies"), *[F.min(c).alias(c) for c in ("size", *SKETCH, *bands)])
-    distinct = written(distinct)
+    keys = [k.alias(name) for k, name in zip(band_keys(F.col("hashes")), bands)]
+    distinct = written(signed.select("line_id", "copies", F.size("hashes").alias("size"), *sketch, *keys))
     firsts = distinct.withColumnRenamed("line_id", "node")
     members = written(crowded(firsts.select("node", F.explode(F.array(*bands)).alias("band")), firsts.select("node", "size", *SKETCH)))
 
