@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.words import Words, annotate, mix, words_of
@@ -19,7 +19,7 @@ from ledgerloom.llm.words import Words, annotate, mix, words_of
 BUCKETS = 1 << 17
 #: Words here are runs of ASCII letters and of everything outside ASCII.
 LETTERS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
-#: Longer texts are labelled in stretches of so many words.
+#: Longer texts are labelled in stretches of so many words, which pass on what they say of each other.
 STRETCH = 512
 UNKNOWN = "und"
 
@@ -64,23 +64,56 @@ class LanguageTagger:
             return np.zeros((0, len(self.languages)))
         return np.add.reduceat(self.weights[buckets], np.cumsum(number) - number, axis=0) / np.sqrt(number)[:, None]
 
-    def marginals(self, evidence: np.ndarray, first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def potentials(self, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How well each language fits each word, and follows each language, up to a common factor."""
+        return np.exp(evidence - evidence.max(axis=1, keepdims=True)) + 1e-30, np.exp(self.moves - self.moves.max())
+
+    def messages(self, evidence: np.ndarray, first: np.ndarray, length: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the rest of its text says about the first word and about the last word of each stretch.
+
+        A matrix for each stretch carries any message through it. So the stretches' words advance
+        together, and only whole stretches follow one another.
+        """
+        before, after = np.ones((2, len(first), len(self.languages)))
+        split = np.flatnonzero(np.bincount(text)[text] > 1) if len(text) else text
+        if not len(split):
+            return before, after
+        local, move = self.potentials(evidence)
+        through = np.tile(np.eye(len(move)), (len(split), 1, 1))
+        for t in range(int(length[split].max())):
+            on = np.flatnonzero(length[split] > t)
+            value = (through[on] @ move if t else through[on]) * local[first[split[on]] + t][:, None, :]
+            through[on] = value / value.sum(axis=(1, 2), keepdims=True)
+        for k in range(1, len(split)):
+            if text[split[k]] == text[split[k - 1]]:
+                message = before[split[k - 1]] @ through[k - 1] @ move
+                before[split[k]] = message / message.sum()
+        for k in range(len(split) - 1, 0, -1):
+            if text[split[k]] == text[split[k - 1]]:
+                message = move @ (through[k] @ after[split[k]])
+                after[split[k - 1]] = message / message.sum()
+        return before, after
+
+    def marginals(
+        self, evidence: np.ndarray, first: np.ndarray, length: np.ndarray, around: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each word's probabilities, and the expected transitions summed over all chains.
 
-        The chains start at ``first`` and have ``length`` words. They advance together.
+        The chains start at ``first`` and have ``length`` words. They advance together. ``around``:
+        what the words before and after each chain say, see ``messages``; by default nothing.
         """
         order = np.argsort(-length, kind="stable")
+        before, backward = np.ones((2, len(length), len(self.languages))) if around is None else (side[order] for side in around)
         first, length = first[order], length[order]
-        local = np.exp(evidence - evidence.max(axis=1, keepdims=True)) + 1e-30
-        move = np.exp(self.moves - self.moves.max())
+        local, move = self.potentials(evidence)
         forward, expected = np.empty_like(local), np.zeros_like(move)
         steps = int(length[0]) if len(length) else 0
         active = [int(np.searchsorted(-length, -t, side="left")) for t in range(steps + 1)]
         for t in range(steps):
             at = first[: active[t]] + t
-            value = local[at] * (forward[at - 1] @ move) if t else local[at]
+            value = local[at] * (forward[at - 1] @ move if t else before)
             forward[at] = value / value.sum(axis=1, keepdims=True)
-        out, backward = np.empty_like(local), np.ones((len(length), len(self.languages)))
+        out = np.empty_like(local)
         for t in range(steps - 1, -1, -1):
             at = first[: active[t]] + t
             value = forward[at] * backward[: active[t]]
@@ -138,15 +171,17 @@ class LanguageTagger:
                 move_squares += (seen - expected) ** 2
                 self.moves += 0.2 * (seen - expected) / np.sqrt(move_squares)
 
-    def label(self, texts: pa.Array) -> dict:
+    def label(self, texts: pa.Array, stretch: int = STRETCH) -> dict:
         """The language with the most probability over a text's words, that mean, and the passages."""
         found = words_of(texts, LETTERS)
         counts, first = found.counts, found.first
-        number = -(-counts // STRETCH)
+        number = -(-counts // stretch)
         nth = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
-        begin = np.repeat(first[:-1], number) + nth * STRETCH
-        length = np.minimum(STRETCH, np.repeat(first[1:], number) - begin)
-        p, _ = self.marginals(self.evidence(*features(found)), begin, length)
+        begin = np.repeat(first[:-1], number) + nth * stretch
+        length = np.minimum(stretch, np.repeat(first[1:], number) - begin)
+        evidence = self.evidence(*features(found))
+        around = self.messages(evidence, begin, length, np.repeat(np.arange(found.rows), number))
+        p, _ = self.marginals(evidence, begin, length, around)
         sums = np.concatenate([np.zeros((1, p.shape[1])), np.cumsum(p, axis=0)])
         mean = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(counts, 1)[:, None]
         best = mean.argmax(axis=1)
@@ -163,16 +198,25 @@ class LanguageTagger:
         }
 
 
+def excerpts(text: Column, chars: int, pieces: int = 8) -> Column:
+    """The text, or if it is longer than ``chars``, so much of it in pieces spread from its start to its end."""
+    size, length = max(1, chars // pieces), F.length(text)
+    start = lambda k: (F.lit(1) + F.floor((length - size) * k / (pieces - 1))).cast("int")
+    return F.when(length <= chars, text).otherwise(F.concat_ws(" ", *[F.substring(text, start(k), F.lit(size)) for k in range(pieces)]))
+
+
 def learn_languages(labelled: DataFrame, texts_per_language: int = 250, chars_per_text: int = 4000) -> LanguageTagger:
     """Fits a tagger on ``labelled`` (text, lang), rows with a null left out.
 
-    It sees ``texts_per_language`` texts of each language at most, chosen by a hash of the text,
-    and ``chars_per_text`` characters from the start of each. That bounds what the driver holds.
+    It sees ``texts_per_language`` different texts of each language at most, chosen by a hash of the
+    text, and excerpts of ``chars_per_text`` characters from all over a longer text. That bounds what
+    the driver holds. Copies of a text count once.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = labelled.where("text is not null and lang is not null").select("lang", "text")
-    hashed = sample.select("lang", F.substring("text", 1, chars_per_text).alias("text"))
-    rows = hashed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language).collect()
+    known = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("key"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = known.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= texts_per_language)
+    sample = known.join(F.broadcast(chosen.select("lang", "key")), ["lang", "key"])
+    rows = sample.groupBy("lang", "key").agg(F.min(excerpts(F.col("text"), chars_per_text)).alias("text")).collect()
     rows = sorted((r.lang, r.text) for r in rows)
     tagger = LanguageTagger(sorted({lang for lang, _ in rows}))
     tagger.learn([text for _, text in rows], [lang for lang, _ in rows])

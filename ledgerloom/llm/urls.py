@@ -3,8 +3,8 @@
 A url's tokens are the parts of its host, the parts of its path and the names of its parameters.
 Labelled pages, with "bad" as one more token, go to Spark's FP-growth; association rules whose
 consequence is "bad" and which are common and certain enough stay. An inverted index finds the
-rules for a url: each rule is filed under its rarest token only, and where a url has that token,
-the rest of the rule is compared.
+rules for a url: each rule is filed under the one of its tokens that fewest labelled pages have,
+and where a url has that token, the rest of the rule is compared.
 """
 
 from __future__ import annotations
@@ -49,29 +49,42 @@ def explicit_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return out
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, min_lift: float = 2.0, max_tokens: int = 4) -> DataFrame:
-    """Association rules from ``labelled`` (url, bad): tokens, confidence, support.
+def least_share(share: Column, n: Column, deviations: float) -> Column:
+    """The lower end of Wilson's interval for a share that was measured on ``n`` cases."""
+    z = deviations**2
+    spread = deviations * F.sqrt(share * (1 - share) / n + z / (4 * n * n))
+    return (share + z / (2 * n) - spread) / (1 + z / n)
+
+
+def mine_rules(
+    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, min_lift: float = 2.0, max_tokens: int = 4, deviations: float = 4.0
+) -> DataFrame:
+    """Association rules from ``labelled`` (url, bad): tokens, rarest, confidence, support.
 
     min_support is a share of the labelled pages, so the number of rules doesn't grow with them.
-    min_lift: how many times more often pages with the tokens are bad than pages are. Without
-    labelled pages there are no rules. Rows whose label is null are left out.
+    min_lift: how many times more often pages with the tokens are bad than pages are. Among
+    thousands of combinations some look bad by chance, so a rule's share of bad pages must also lie
+    ``deviations`` standard errors above that of all pages. rarest: the token that fewest labelled
+    pages have. Without labelled pages there are no rules. Rows whose label is null are left out.
     """
     items = labelled.where("bad is not null").select(F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
     items = written(items.where(F.size("items") > 0))
-    if items.isEmpty():
-        return items.select(F.col("items").alias("tokens"), F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support"))
+    pages, bad = items.agg(F.count("*"), F.count_if(F.array_contains("items", BAD))).first()
+    if not bad:
+        return items.limit(0).select(F.col("items").alias("tokens"), F.lit("").alias("rarest"), F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support"))
     parts = max(8, items.sparkSession.sparkContext.defaultParallelism)
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence, numPartitions=parts).fit(items)
     rules = model.associationRules.where((F.element_at("consequent", 1) == BAD) & (F.col("lift") >= min_lift) & (F.size("antecedent") <= max_tokens))
-    return rules.select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
+    matched = F.round(F.col("support") * pages / F.col("confidence"))
+    rules = written(rules.where(least_share(F.col("confidence"), matched, deviations) > bad / pages).select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
+    uses = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+    rarest = rules.select("tokens", F.explode("tokens").alias("token")).join(uses, "token").groupBy("tokens").agg(F.min(F.struct("freq", "token"))["token"].alias("rarest"))
+    return rules.join(rarest, "tokens").select("tokens", "rarest", "confidence", "support")
 
 
 def match_rules(pages: DataFrame, rules: DataFrame, id_col: str, url_col: str) -> DataFrame:
     """The most certain rule for each page that has one: page_id, tokens and confidence."""
-    rules = written(rules)
-    common = rules.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("uses"))
-    filed = rules.select("*", F.explode("tokens").alias("token")).join(common, "token")
-    filed = filed.groupBy("tokens", "confidence").agg(F.min(F.struct("uses", "token"))["token"].alias("token"))
+    filed = written(rules.select("tokens", "confidence", F.col("rarest").alias("token")))
     tokens = pages.select(F.col(id_col).alias("page_id"), url_tokens(F.col(url_col)).alias("has"))
     found = tokens.select("page_id", "has", F.explode("has").alias("token")).join(filed, "token")
     found = found.where(F.size(F.array_except("tokens", "has")) == 0)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from itertools import combinations, pairwise, product
+from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.chat import format_conversations, parse, read_back, render
 from ledgerloom.llm.decontamination import find_contamination
-from ledgerloom.llm.language import UNKNOWN, identify_languages, learn_languages
+from ledgerloom.llm.language import UNKNOWN, LanguageTagger, identify_languages, learn_languages
 from ledgerloom.llm.private_data import KINDS, base_spans, find_private_data
 from ledgerloom.llm.quality import ablations, passes, quality_ledger
 from ledgerloom.llm.urls import judge_urls, mine_rules
@@ -58,6 +62,34 @@ def test_urls_follow_the_longest_rule_then_mined_ones(spark):
         7: ("notexample.com", "", None, "allow"),
     }
     assert mine_rules(labelled.limit(0)).count() == 0
+    assert mine_rules(labelled.where("not bad")).count() == 0
+
+
+def test_mined_rules_equal_a_recount(spark):
+    random = Random(3)
+    urls = [f"http://{random.choice('abc')}.{random.choice(('org', 'net'))}/{random.choice('defg')}/{random.choice('hi')}" for _ in range(600)]
+    bad = [random.random() < (0.9 if "/d/" in u and "a." in u else 0.15) for u in urls]
+    labelled = spark.createDataFrame(list(zip(urls, bad)), "url string, bad boolean")
+    has = [{f"host:{u[7]}", f"host:{u[9:12]}", f"path:{u[13]}", f"path:{u[15]}"} for u in urls]
+    share, want = sum(bad) / len(bad), {}
+    for tokens in {frozenset(c) for h in has for n in range(1, 5) for c in combinations(h, n)}:
+        labels = [b for h, b in zip(has, bad) if tokens <= h]
+        p, n = sum(labels) / len(labels), len(labels)
+        least = (p + 8 / n - 4 * math.sqrt(p * (1 - p) / n + 4 / n**2)) / (1 + 16 / n)  # Wilson's bound, z = 4
+        if p >= max(0.6, 2 * share) and sum(labels) >= 0.002 * len(urls) and least > share:
+            want[tokens] = (p, min((sum(t in h for h in has), t) for t in tokens)[1])
+    got = {frozenset(r.tokens): (r.confidence, r.rarest) for r in mine_rules(labelled).collect()}
+    assert got == {k: (pytest.approx(p), rarest) for k, (p, rarest) in want.items()} and frozenset({"host:a", "path:d"}) in got
+
+
+def test_mined_rules_hold_on_other_pages(spark):
+    random = Random(5)
+    rows = [(k, f"http://h{random.randrange(300)}.org/{random.choice(('win', 'news', 'shop', 'blog'))}/p{random.randrange(200)}") for k in range(4000)]
+    rows = [(k, u, random.random() < (0.8 if "/win/" in u else 0.1)) for k, u in rows]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    judged = judge_urls(pages.where("page_id % 2 = 1"), pages.where("page_id % 2 = 0"), []).where("verdict = 'block'")
+    blocked = [rows[r.page_id][2] for r in judged.collect()]
+    assert len(blocked) > 400 and sum(blocked) / len(blocked) > 0.7  # of all pages 28 % are bad
 
 
 def test_quality_measures(documents):
@@ -118,6 +150,43 @@ def test_languages_are_told_apart_within_a_text(documents):
     assert {r.lang_pred for r in nothing.collect()} == {UNKNOWN}
 
 
+def test_word_probabilities_equal_all_labellings():
+    """Forward and backward messages, within a chain and across cuts, against a sum over every labelling."""
+    random = np.random.default_rng(1)
+    tagger = LanguageTagger(["a", "b", "c"])
+    tagger.moves = random.normal(size=(3, 3))
+    lengths = [7, 1, 4, 6]
+    evidence = random.normal(size=(sum(lengths), 3)) * 2
+    want = np.zeros_like(evidence)
+    for first, n in zip(np.cumsum([0, *lengths]), lengths):
+        for labels in product(range(3), repeat=n):
+            weight = math.exp(sum(evidence[first + k, x] for k, x in enumerate(labels)) + sum(tagger.moves[x, y] for x, y in pairwise(labels)))
+            want[first + np.arange(n), labels] += weight
+    want /= want.sum(axis=1, keepdims=True)
+    for stretch in (1, 2, 3, 100):
+        cut = [(first + k, min(stretch, n - k), text) for text, (first, n) in enumerate(zip(np.cumsum([0, *lengths]), lengths)) for k in range(0, n, stretch)]
+        begin, length, text = np.array(cut).T
+        got, _ = tagger.marginals(evidence, begin, length, tagger.messages(evidence, begin, length, text))
+        assert np.allclose(got, want)
+
+
+def test_languages_are_learned_from_whole_and_different_texts(documents):
+    """The only French words stand behind 9,000 characters, and one English text has many copies."""
+    late = [(k, f"{'0 ' * 4500} le chat {k} et les chiens dans une maison " + "le chat et les chiens " * 400, "fr", "web") for k in range(10)]
+    copies = [(100 + k, "yes", "en", "web") for k in range(300)]
+    english = [(500 + k, f"the cat and the dog with this house number {k}", "en", "web") for k in range(20)]
+    tagger = learn_languages(documents(*late, *copies, *english), texts_per_language=21)
+    tests = documents((1, "les chiens et le chat"), (2, "this dog and the house"))
+    assert [r.lang_pred for r in identify_languages(tests, tagger, ["doc_id"]).orderBy("row.doc_id").collect()] == ["fr", "en"]
+
+
+def test_held_out_documents_get_their_language(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and text is not null")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = identify_languages(docs.where(held_out), learn_languages(docs.where(~held_out)), ["lang"])
+    assert found.agg(F.avg((F.col("row.lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.9
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
