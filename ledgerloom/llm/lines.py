@@ -33,23 +33,25 @@ def shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
-def band_keys(hashes: Column) -> list[Column]:
-    """A key for each band of the signature.
+def signatures(lines: DataFrame) -> DataFrame:
+    """A row for each different line: line_id, copies, the size of its set, its sketch and a key per band.
 
     The smallest of all hashes after an exclusive or with a constant is as good as that of another
-    hash function, and much cheaper.
+    hash function, and much cheaper. The sketch has 64 classes of hashes to a word; a bit says whether
+    an odd number of them is in its class, see ``stars``. Equal lines meet before their shingles are
+    cut. They are placed by ``line_id`` alone, so the shingles' aggregates need no further shuffle.
     """
-    seeds = [[(0x9E3779B97F4A7C15 * (1 + b * BAND_ROWS + k)) % (1 << 64) - (1 << 63) for k in range(BAND_ROWS)] for b in range(BANDS)]
-    least = lambda seed: F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(seed))))
-    return [F.xxhash64(F.lit(b), *[least(seed) for seed in row]) for b, row in enumerate(seeds)]
-
-
-def sketch_bits(hashes: Column, word: int) -> Column:
-    """64 classes of hashes: bit k says whether an odd number of them is in class k. See ``stars``."""
-    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(
-        F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(1)) == word), F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h))
-    )
+    distinct = lines.groupBy("line_id").agg(F.count("*").alias("copies"), F.min("line").alias("line"))
+    sets = distinct.select("line_id", "copies", shingles(F.col("line")).alias("hashes"))
+    each = sets.select("line_id", "copies", F.size("hashes").alias("size"), F.explode("hashes").alias("h"))
+    seeds = [(0x9E3779B97F4A7C15 * (1 + k)) % (1 << 64) - (1 << 63) for k in range(BANDS * BAND_ROWS)]
+    least = [F.min(F.col("h").bitwiseXOR(F.lit(seed))).alias(f"least_{k}") for k, seed in enumerate(seeds)]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("h").bitwiseAND(F.lit(63)).cast("int"))
+    word = F.shiftright("h", 6).bitwiseAND(F.lit(1))
+    sketch = [F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(name) for k, name in enumerate(SKETCH)]
+    found = each.groupBy("line_id", "copies", "size").agg(*least, *sketch)
+    keys = [F.xxhash64(F.lit(b), *[f"least_{b * BAND_ROWS + k}" for k in range(BAND_ROWS)]).alias(f"band_{b}") for b in range(BANDS)]
+    return found.select("line_id", "copies", "size", *SKETCH, *keys)
 
 
 @leaves_only_its_result
@@ -62,12 +64,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     one document each time: the first equal line stays in all of them. A null id sorts first.
     """
     lines = lines_of(docs, id_col, text_col)
-    # Equal lines meet before their shingles are cut, so that only one of them is worked on.
-    signed = lines.groupBy("line_id", "line").agg(F.count("*").alias("copies")).select("line_id", "copies", shingles(F.col("line")).alias("hashes"))
     bands = [f"band_{b}" for b in range(BANDS)]
-    sketch = [sketch_bits(F.col("hashes"), k).alias(name) for k, name in enumerate(SKETCH)]
-    keys = [k.alias(name) for k, name in zip(band_keys(F.col("hashes")), bands)]
-    distinct = written(signed.select("line_id", "copies", F.size("hashes").alias("size"), *sketch, *keys))
+    distinct = written(signatures(lines))
     firsts = distinct.withColumnRenamed("line_id", "node")
     members = written(crowded(firsts.select("node", F.explode(F.array(*bands)).alias("band")), firsts.select("node", "size", *SKETCH)))
 

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import component_labels
-from ledgerloom.llm.lines import repeated_lines, shingles, without_repeats
+from ledgerloom.llm.lines import BANDS, SKETCH, lines_of, repeated_lines, shingles, signatures, without_repeats
 from ledgerloom.llm.near_duplicates import near_duplicates
 
 WORDS = [a + b for a in "ba ce di fo gu ha ji ko lu me".split() for b in "ran tel sim dop".split()]
@@ -115,3 +115,25 @@ def test_only_results_stay_on_disk(spark, documents, monkeypatch, tmp_path):
     found = repeated_lines(documents((1, "the same line"), (2, "the same line")))
     assert len(list(tmp_path.iterdir())) == 1
     assert found.count() == 1
+
+
+def test_signatures_find_similar_lines_and_bound_their_difference(spark, documents):
+    """Pairs of lines of which one goes on for up to a quarter more, made up at random."""
+    made = random.Random(11)
+    text = lambda least, most: "".join(made.choices("abcdefghij ", k=made.randrange(least, most)))
+    starts = [f"{k}-{text(60, 200)}" for k in range(400)]
+    pairs = [(line, line + text(1, len(line) // 4)) for line in starts]
+    docs = documents(*[(2 * k + side, line) for k, pair in enumerate(pairs) for side, line in enumerate(pair)])
+    lines = lines_of(docs, "doc_id", "text")
+    assert signatures(lines.union(lines)).agg(F.min("copies"), F.count("*")).first() == (2, 800)
+    signed = {r.doc_id: r for r in signatures(lines).join(lines.select("doc_id", "line_id"), "line_id").collect()}
+    shared = found = 0
+    for k, pair in enumerate(pairs):
+        left, right = ({line[i : i + 9] for i in range(len(line) - 8)} for line in pair)
+        a, b = signed[2 * k], signed[2 * k + 1]
+        assert (a["size"], b["size"]) == (len(left), len(right))
+        assert sum(((a[c] ^ b[c]) & (2**64 - 1)).bit_count() for c in SKETCH) <= len(left ^ right)
+        if 100 * len(left & right) >= 80 * len(left | right):
+            shared += 1
+            found += any(a[f"band_{n}"] == b[f"band_{n}"] for n in range(BANDS))
+    assert shared > 300 and found >= 0.99 * shared
