@@ -17,6 +17,7 @@ attached to the log without copying them.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -65,12 +66,24 @@ class Run:
         )
 
     def commit(self) -> None:
-        """Publishes everything this run wrote, in one log file."""
+        """Publishes everything this run wrote, in one log file.
+
+        The file is written in the run's own folder and then moved into the log, because Spark
+        writers that share a folder remove each other's unfinished files.
+        """
         if not self.entries:
             return
         spark = self.store.spark
-        log = spark.createDataFrame(self.entries, schema=_LOG_SCHEMA).coalesce(1)
-        log.write.mode("append").json(self.store.log_dir)
+        unpublished = f"{self.folder}/_log-{uuid.uuid4().hex}"
+        spark.createDataFrame(self.entries, schema=_LOG_SCHEMA).coalesce(1).write.json(unpublished)
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        log_dir = path(self.store.log_dir)
+        files = log_dir.getFileSystem(spark._jsc.hadoopConfiguration())
+        files.mkdirs(log_dir)
+        for status in files.listStatus(path(unpublished)):
+            name = status.getPath().getName()
+            if name.startswith("part-") and not files.rename(status.getPath(), path(log_dir, name)):
+                raise OSError(f"could not publish {status.getPath()} in {self.store.log_dir}")
 
 
 class TableStore:

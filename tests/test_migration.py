@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +148,27 @@ def test_append_new_rows_appends_each_key_once(spark):
     again = spark.createDataFrame([("a", 9), ("c", 4), (None, 5)], "k string, v long")
     assert sorted(r["k"] for r in append_new_rows(again, store, "t", ["k"]).collect()) == ["c"]
     assert store.read("t", first.schema).count() == 4
+
+
+def test_a_commit_leaves_the_unfinished_files_of_another_commit(spark):
+    store = fresh_store(spark)
+    unfinished = os.path.join(store.log_dir, "_temporary", "0", "task")
+    os.makedirs(unfinished)
+    run = store.begin()
+    run.write("numbers", spark.range(3))
+    run.commit()
+    assert os.path.isdir(unfinished)
+    assert store.read("numbers", "id long").count() == 3
+
+
+def test_commits_at_the_same_time_are_all_published(spark):
+    store = fresh_store(spark)
+
+    def publish(number: int) -> None:
+        run = store.begin()
+        run.attach(f"table_{number}", f"/nowhere/{number}")
+        run.commit()
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(publish, range(16)))
+    assert len(store.tables()) == 16
