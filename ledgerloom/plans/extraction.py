@@ -8,6 +8,8 @@ Catalyst, so each job only computes the expressions it needs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,67 +110,87 @@ def kept_lines(prep: DataFrame) -> DataFrame:
 
 
 FIRST_ROW_KEYS = ["kind", "k1", "k2", "k3"]
-_PAYLOAD = [
-    "supplier_name",
-    "supp_contact_name",
-    "supp_address",
-    "mobile_number",
-    "phone_number",
-    "supp_email",
-    "order_ref",
-    "order_date_value",
-    "order_total",
-    "order_description",
-    "order_status",
-    "line_amount",
-    "order_parent_ref",
-    "invoice_reference",
-    "invoice_date_value",
-    "invoice_status",
-    "invoice_hold_reason",
-    "invoice_amount_value",
-    "invoice_description",
-    "src_seq",
-]
-
-
-def first_rows(prep: DataFrame) -> DataFrame:
-    """Every first-wins survivor of the extract from one scan and one shuffle.
+SURVIVOR_KINDS = ("supplier", "header", "line", "bad_line_amount")
+#: The columns of a survivor, with the kinds that read them and those whose key holds them.
+_PAYLOAD = {
+    "supplier_name": (["header"], {"supplier": "k1"}),
+    "supp_contact_name": (["header"], {"supplier": "k2"}),
+    "supp_address": (["supplier"], {}),
+    "mobile_number": (["supplier"], {}),
+    "phone_number": (["supplier"], {}),
+    "supp_email": (["supplier"], {}),
+    "order_ref": (["supplier", "bad_line_amount"], {"header": "k1", "line": "k1"}),
+    "order_date_value": (["header"], {}),
+    "order_total": (["header"], {}),
+    "order_description": (["header"], {"line": "k2"}),
+    "order_status": (["header", "line"], {}),
+    "line_amount": ([], {"line": "k3"}),
+    "order_parent_ref": (["line"], {}),
+    "invoice_reference": (["line"], {}),
+    "invoice_date_value": (["line"], {}),
+    "invoice_status": (["line"], {}),
+    "invoice_hold_reason": (["line"], {}),
+    "invoice_amount_value": (["line"], {}),
+    "invoice_description": (["line"], {}),
+}
+
+
+def first_rows(prep: DataFrame, kinds: Sequence[str] = SURVIVOR_KINDS) -> DataFrame:
+    """Every first-wins survivor of the extract, of the given kinds.
 
     Each row offers its supplier key and, if it is one, its header or line key;
     a line row whose amount does not parse also offers a 'bad_line_amount' entry
-    keyed by its own src_seq. One ``min_by`` aggregate over (kind, key) then
-    keeps the lowest src_seq per key for all kinds at once. Supplier entries
-    collapse on the map side, so the shuffle carries about one entry per
-    header or line row. Select a kind with :func:`first_rows_of`.
+    keyed by its own src_seq. A ``min_by`` aggregate over (kind, key) then
+    keeps the lowest src_seq per key. An entry carries only what its kind reads,
+    as the aggregate sorts all entries of a map task; the other columns are NULL.
+    For the same reason suppliers, which collapse on the map side, are found
+    apart from orders and lines. They share hardly a column, so nothing is parsed
+    twice. A stream may aggregate only once and finds all kinds together.
 
     Meant to be written once and read back: filtering an unmaterialized result
     by kind lets Catalyst push the filter below the aggregate, which turns the
-    one pass back into one pass per kind.
+    one pass back into one pass per kind. Select a kind with :func:`first_rows_of`.
     """
-    money = prep.schema["line_amount"].dataType
-    none_text = F.lit(None).cast("string")
-    none_money = F.lit(None).cast(money)
+    others = [kind for kind in kinds if kind != "supplier"]
+    if prep.isStreaming or len(others) in (0, len(kinds)):
+        return _first_of_kinds(prep, kinds)
+    return _first_of_kinds(prep, ["supplier"]).unionByName(_first_of_kinds(prep, others))
+
+
+def _first_of_kinds(prep: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    none = {name: F.lit(None).cast(prep.schema[name].dataType) for name in _PAYLOAD}
+    none_text, none_money = none["order_ref"], none["line_amount"]
 
     def key(kind: str, k1, k2, k3):
         return F.struct(F.lit(kind).alias("kind"), k1.alias("k1"), k2.alias("k2"), k3.alias("k3"))
 
     kind = F.col("row_kind")
-    offers = F.array(
-        key("supplier", F.col("supplier_name"), F.col("supp_contact_name"), none_money),
-        F.when(kind == "header", key("header", F.col("order_ref"), none_text, none_money)),
-        F.when(kind == "line", key("line", F.col("order_ref"), F.col("order_description"), F.col("line_amount"))),
-        F.when(
+    offers = {
+        "supplier": key("supplier", F.col("supplier_name"), F.col("supp_contact_name"), none_money),
+        "header": F.when(kind == "header", key("header", F.col("order_ref"), none_text, none_money)),
+        "line": F.when(kind == "line", key("line", F.col("order_ref"), F.col("order_description"), F.col("line_amount"))),
+        "bad_line_amount": F.when(
             (kind == "line") & F.col("line_amount").isNull(),
             key("bad_line_amount", F.col("src_seq").cast("string"), none_text, none_money),
         ),
-    )
+    }
+
+    def carried(name: str):
+        readers = [k for k in _PAYLOAD[name][0] if k in kinds]
+        return (F.when(F.col("_offer.kind").isin(readers), F.col(name)) if readers else none[name]).alias(name)
+
+    def with_key(name: str):
+        value = F.col(name)
+        for k, part in _PAYLOAD[name][1].items():
+            value = F.when(F.col("kind") == k, F.col(part)).otherwise(value)
+        return value.alias(name)
+
     keyed = (
-        prep.select(F.explode(offers).alias("_offer"), *_PAYLOAD)
+        prep.select(F.explode(F.array(*[offers[k] for k in kinds])).alias("_offer"), *_PAYLOAD, "src_seq")
         .where(F.col("_offer").isNotNull())
-        .select("_offer.*", *_PAYLOAD)
+        .select("_offer.*", *[carried(name) for name in _PAYLOAD], "src_seq")
     )
-    return keep_first(keyed, FIRST_ROW_KEYS)
+    return keep_first(keyed, FIRST_ROW_KEYS).select(*FIRST_ROW_KEYS, *[with_key(name) for name in _PAYLOAD], "src_seq")
 
 
 def first_rows_of(rows: DataFrame, kind: str) -> DataFrame:
@@ -234,8 +256,11 @@ def line_table_columns(lines: DataFrame) -> DataFrame:
 def payments_of(lines: DataFrame, bounds: list | None = None, start=0) -> DataFrame:
     """One payment per numbered kept line whose kept row carries an invoice."""
     invoiced = lines.where(F.col("invoice_reference").isNotNull())
-    numbered = assign_dense_ids(invoiced, "src_seq", "payment_id", start=start, bounds=bounds)
-    return numbered.select(
+    return payment_table_columns(assign_dense_ids(invoiced, "src_seq", "payment_id", start=start, bounds=bounds))
+
+
+def payment_table_columns(payments: DataFrame) -> DataFrame:
+    return payments.select(
         "payment_id",
         "invoice_reference",
         "order_line_id",
@@ -343,9 +368,10 @@ def line_violations(lines: DataFrame, parent_refs: DataFrame) -> DataFrame:
     ``parent_refs`` holds one column, ``order_ref``, of the orders a line may
     belong to.
     """
-    parents = parent_refs.select(F.col("order_ref").alias("_parent")).distinct()
-    with_parent = lines.join(parents, lines["order_parent_ref"] == parents["_parent"], "left")
-    return _rules(with_parent, line_rule_flags() + [F.when(F.col("_parent").isNull(), F.lit("orphan"))])
+    parents = parent_refs.select(F.col("order_ref").alias("_parent"))
+    refs = lines.select("src_seq", F.lit("orphan").alias("rule"), "order_ref", "order_parent_ref")
+    orphans = refs.join(parents, refs["order_parent_ref"] == parents["_parent"], "left_anti").drop("order_parent_ref")
+    return _rules(lines, line_rule_flags()).unionByName(orphans)
 
 
 def payment_violations(lines: DataFrame) -> DataFrame:

@@ -174,3 +174,15 @@ def test_quarantine_summary_counts_each_row_once_per_rule_and_supplier(spark):
     assert got == expected
     assert got[("line_amount", "OTHER CO", "Ana Test")] == 1
     assert got[("line_amount", "OTHER CO", "Bo Test")] == 1
+
+
+def test_survivors_carry_only_what_their_kind_reads(spark):
+    rows = [header(1, 1), line(2, 1, 1, "500", invoice="INV_1"), line(3, 1, 2, "no amount")]
+    found = {(r["kind"], r["src_seq"]): r for r in X.first_rows(prep_of(spark, rows)).collect()}
+    supplier, order, item, bad = (found[k] for k in (("supplier", 1), ("header", 1), ("line", 2), ("bad_line_amount", 3)))
+    assert supplier["supp_address"] and supplier["supplier_name"] == order["supplier_name"]
+    assert item["order_ref"] == item["k1"] and item["line_amount"] == Decimal(500) and item["invoice_reference"] == "INV_1"
+    assert bad["order_ref"] == found["line", 3]["order_ref"]
+    for row in (order, item, bad):
+        assert row["supp_address"] is None and row["supp_email"] is None and row["phone_number"] is None
+    assert item["supplier_name"] is None and supplier["order_description"] is None
