@@ -112,3 +112,10 @@ def test_csv_round_trip_keeps_padding_and_quotes(spark):
     with open(first_file, encoding="utf-8") as fh:
         header = fh.readline()
     assert header.strip() == ",".join(df.columns)
+
+
+def test_further_ids_number_only_the_rows_that_meet_their_condition(spark):
+    df = spark.range(1, 201).withColumnRenamed("id", "seq").repartition(5)
+    got = assign_dense_ids(df, "seq", "id", start=10, buckets=8, also=[("third", 100, F.col("seq") % 3 == 0)]).collect()
+    assert {r["seq"]: r["id"] for r in got} == {n: n + 10 for n in range(1, 201)}
+    assert {r["seq"]: r["third"] for r in got} == {n: 100 + n // 3 if n % 3 == 0 else None for n in range(1, 201)}
