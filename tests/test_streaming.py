@@ -164,3 +164,12 @@ def test_named_run_goes_on_after_a_stop(spark, sf0001):
         assert {r.rows_added for r in jobs.migrate_staging_incremental_job(spark, sf0001).collect()} == {0}
     finally:
         spark.conf.unset(RUN_CONF)
+
+
+def test_supplier_spend_keeps_only_orders_as_state(spark, extract, arriving):
+    store, checkpoint = places(spark, "spend_orders")
+    got = S.run_supplier_spend(spark, arriving, store, checkpoint)
+    shape = first_rows(prepare_staging(extract))
+    assert rows_of(got) == rows_of(S.supplier_spend(shape))
+    kinds = store.read("survivors", shape.schema.add("batch_id", "long")).select("kind").distinct().collect()
+    assert [r["kind"] for r in kinds] == ["header"]
