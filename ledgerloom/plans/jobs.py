@@ -35,7 +35,7 @@ from ledgerloom.schemas import FOREIGN_KEYS, NORMALIZED_TABLES, STAGING_SCHEMA,
 from ledgerloom.session import checkpoint_dir, new_run_id, run_name, store_root
 from ledgerloom.sources.sinks import export_csv, read_csv, refresh_report
 from ledgerloom.sources.staging import scan_staging
-from ledgerloom.sources.store import TableStore
+from ledgerloom.sources.store import TableStore, written
 from ledgerloom.sources.tables import read_table, read_tables, table_path
 from ledgerloom.streaming import migrate_stream as MS
 from ledgerloom.streaming import staging_stream as S
@@ -53,13 +53,6 @@ def _details(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.order_details(read_tables(spark, data_dir))
 
 
-def _written(rows: DataFrame, job: str) -> DataFrame:
-    """The rows, written once to a folder of their own, so that later steps don't compute them again."""
-    path = f"{store_root(rows.sparkSession, job)}/{new_run_id()}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _store(spark: SparkSession, job: str) -> TableStore:
     """The job's own store for this run (see ``session.run_name``)."""
     return TableStore(spark, store_root(spark, f"{job}/{run_name(spark)}"))
@@ -155,7 +148,7 @@ def extract_invoice_payments_job(spark: SparkSession, data_dir: str) -> DataFram
     """The numbered lines are written once, as payments are numbered on their own."""
     prep = _prep(spark, data_dir)
     bounds = X.staging_bounds(prep)
-    return X.payments_of(_written(X.numbered_lines(prep, bounds), "extract_invoice_payments"), bounds)
+    return X.payments_of(written(X.numbered_lines(prep, bounds), "extract_invoice_payments"), bounds)
 
 
 def assign_surrogate_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +187,8 @@ def missing_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine list. Survivors of all kinds are found and written in one pass over the extract."""
-    return X.violations_of_first_rows(_written(X.first_rows(_prep(spark, data_dir)), "staging_violations"))
+    """The quarantine list. Survivors of all kinds are found and written once."""
+    return X.violations_of_first_rows(written(X.first_rows(_prep(spark, data_dir)), "staging_violations"))
 
 
 def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.diagnostics import distinct_orders
+from ledgerloom.sources.store import written
 from ledgerloom.sources.tables import ProcurementTables
 
 FEATURES = ["supplier_rate", "log_amount", "partial", "invoice_payments", "cancelled_line", "open_order"]
@@ -85,7 +86,8 @@ def pending_risk(t: ProcurementTables, cutoff: _dt.date | None = None) -> tuple[
 
     Without any dated payment both are empty.
     """
-    facts = payment_facts(t).where(F.col("invoice_date").isNotNull())
+    # written once, with each payment's few facts: the cutoff, the rates, the fit and the scores all read them
+    facts = written(payment_facts(t).where(F.col("invoice_date").isNotNull()), "pending_invoice_risk")
     cutoff = cutoff or default_cutoff(facts)
     if cutoff is None:
         nothing = facts.select("payment_id", "supplier_id", "invoice_date", "pending", F.lit(0.0).alias("risk_score"), F.lit(False).alias("held_out"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerloom.session import new_run_id
+from ledgerloom.session import new_run_id, store_root
 
 _LOG_SCHEMA = StructType(
     [
@@ -149,3 +149,10 @@ class TableStore:
     def read_batch_keys(self, table: str) -> DataFrame:
         """Committed (batch_key, path) pairs of a table, latest entry per key."""
         return self.log().where(F.col("table") == table).where(F.col("batch_key").isNotNull())
+
+
+def written(rows: DataFrame, job: str) -> DataFrame:
+    """The rows, written once to a folder of their own, so that later steps don't compute them again."""
+    path = f"{store_root(rows.sparkSession, job)}/{new_run_id()}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -83,3 +83,8 @@ def test_risk_job_scores_every_dated_payment(spark, sf0001):
     scores = jobs.pending_invoice_risk_job(spark, sf0001)
     payments = read_table(spark, sf0001, "invoice_payment").where("invoice_date IS NOT NULL")
     assert scores.count() == payments.count()
+
+
+def test_risk_scores_read_written_facts(spark, sf0001):
+    scores, _ = risk.pending_risk(read_tables(spark, sf0001))
+    assert not any("invoice_payment.parquet" in path for path in scores.inputFiles())
