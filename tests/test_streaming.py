@@ -173,3 +173,10 @@ def test_supplier_spend_keeps_only_orders_as_state(spark, extract, arriving):
     assert rows_of(got) == rows_of(S.supplier_spend(shape))
     kinds = store.read("survivors", shape.schema.add("batch_id", "long")).select("kind").distinct().collect()
     assert [r["kind"] for r in kinds] == ["header"]
+
+
+def test_lookups_in_tables_not_published_yet_move_nothing(spark, extract, tmp_path):
+    refs = TableStore(spark, str(tmp_path)).read("orders", "order_ref string")
+    joined = extract.join(refs, "order_ref", "left_anti")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == extract.count()
