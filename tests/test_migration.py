@@ -172,3 +172,11 @@ def test_commits_at_the_same_time_are_all_published(spark):
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(publish, range(16)))
     assert len(store.tables()) == 16
+
+
+def test_the_load_moves_and_writes_only_what_lines_have(spark, staged, tmp_path):
+    run = load(prepare_staging(staged), TableStore(spark, str(tmp_path)), existing=empty_tables(spark)).run
+    numbered = spark.read.parquet(f"{run.folder}/_work/numbered_lines")
+    assert not {"supplier_name", "supp_address", "supp_email", "order_total"} & set(numbered.columns)
+    lines = spark.read.parquet(f"{run.folder}/order_line_details")
+    assert all(".zstd." in name for name in numbered.inputFiles() + lines.inputFiles())
