@@ -180,3 +180,12 @@ def test_lookups_in_tables_not_published_yet_move_nothing(spark, extract, tmp_pa
     joined = extract.join(refs, "order_ref", "left_anti")
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == extract.count()
+
+
+def test_suppliers_are_streamed_apart_from_orders(spark, extract, arriving):
+    store, checkpoint = places(spark, "quarantine_parts")
+    got = S.run_staging_violations(spark, arriving, store, checkpoint)
+    assert rows_of(got) == rows_of(staging_violations(prepare_staging(extract)))
+    kinds = [{r["kind"] for r in spark.read.parquet(path).select("kind").distinct().collect()} for path in store.paths("survivors")]
+    assert {"supplier"} in kinds
+    assert all(found == {"supplier"} or "supplier" not in found for found in kinds)
