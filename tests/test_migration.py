@@ -7,10 +7,12 @@ import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from builders import header, line, staging
+from comparison import rows_of
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.constraints import validate_tables
-from ledgerloom.plans.extraction import prepare_staging
+from ledgerloom.plans.extraction import LINE_KEY, first_rows, first_rows_of, prepare_staging
 from ledgerloom.plans.migration import current_tables, empty_tables, load
 from ledgerloom.sources.sinks import append_new_rows
 from ledgerloom.sources.staging import scan_staging
@@ -180,3 +182,13 @@ def test_the_load_moves_and_writes_only_what_lines_have(spark, staged, tmp_path)
     assert not {"supplier_name", "supp_address", "supp_email", "order_total"} & set(numbered.columns)
     lines = spark.read.parquet(f"{run.folder}/order_line_details")
     assert all(".zstd." in name for name in numbered.inputFiles() + lines.inputFiles())
+
+
+def test_loaded_keys_leave_out_their_rows_in_the_same_aggregate(spark):
+    rows = [header(1, 1), line(2, 1, 1, order_description=None), line(3, 1, 2)]
+    prep = prepare_staging(staging(spark, rows))
+    want = first_rows(prep).where("src_seq <> 2 or kind <> 'line'")
+    known = first_rows_of(first_rows(prep).where("src_seq = 2"), "line").select(*LINE_KEY)
+    found = first_rows(prep, loaded={"line": known.union(known)})
+    assert rows_of(found) == rows_of(want)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
