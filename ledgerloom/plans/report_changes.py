@@ -18,15 +18,15 @@ REPORT = "invoice_summary_report"
 def touched_orders(run: Run, t: ProcurementTables) -> DataFrame:
     """Report numbers of all orders whose report rows the load in ``run`` can have changed.
 
-    Besides orders with new rows these are loaded ones whose reference to a supplier or a line led
-    nowhere until now. ``t`` holds the tables after the load.
+    Besides orders with new rows these are loaded ones whose reference to a supplier led nowhere until
+    now. A load adds payments to its own lines only, so their orders are those of the new lines.
+    ``t`` holds the tables after the load.
     """
     spark = run.store.spark
     new = {name: spark.read.schema(schema).parquet(f"{run.folder}/{name}") for name, schema in TABLE_SCHEMAS.items()}
-    of_payments = t.order_line_details.join(new["invoice_payment"].select("order_line_id"), "order_line_id", "left_semi")
     of_suppliers = t.order_summary.join(new["supplier_data"].select("supplier_id"), "supplier_id", "left_semi")
     refs = new["order_summary"].select("order_ref").union(of_suppliers.select("order_ref"))
-    refs = refs.union(new["order_line_details"].select("order_parent_ref")).union(of_payments.select("order_parent_ref"))
+    refs = refs.union(new["order_line_details"].select("order_parent_ref"))
     return refs.select(order_number("order_ref").alias("order_reference")).distinct()
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.dedup import keep_first
 from ledgerloom.operators.graph import connected_components
 from ledgerloom.operators.ids import assign_dense_ids, bucket_of, plan_buckets, quantile_bounds, running_max_before
+from ledgerloom.operators.joins import with_key_in, with_possible_match, without_key_in
 from ledgerloom.operators.ranking import nth_row, top_per_group, top_rows
 from ledgerloom.sources.sinks import export_csv, read_csv
 
@@ -119,3 +120,13 @@ def test_further_ids_number_only_the_rows_that_meet_their_condition(spark):
     got = assign_dense_ids(df, "seq", "id", start=10, buckets=8, also=[("third", 100, F.col("seq") % 3 == 0)]).collect()
     assert {r["seq"]: r["id"] for r in got} == {n: n + 10 for n in range(1, 201)}
     assert {r["seq"]: r["third"] for r in got} == {n: 100 + n // 3 if n % 3 == 0 else None for n in range(1, 201)}
+
+
+def test_few_keys_are_found_without_moving_the_rows(spark):
+    rows = spark.createDataFrame([(k, None if k % 97 == 0 else f"r{k}") for k in range(6000)], "k long, ref string")
+    keys = spark.createDataFrame([(f"r{k}",) for k in range(0, 9000, 50)], "ref string")
+    wanted = {k for k in range(0, 6000, 50) if k % 97}
+    assert {r.k for r in with_key_in(rows, "ref", keys).collect()} == wanted
+    assert sorted(r.k for r in without_key_in(rows, "ref", keys).collect()) == [k for k in range(6000) if k not in wanted]
+    assert 0 < with_possible_match(rows, "ref", keys).where("_possible").count() < 1000
+    assert with_key_in(rows, "ref", keys.limit(0)).isEmpty() and without_key_in(rows, "ref", keys.limit(0)).count() == 6000
