@@ -70,10 +70,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", t
     members = written(crowded(firsts.select("node", F.explode(F.array(*bands)).alias("band")), firsts.select("node", "size", *SKETCH)))
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        asked = lines.select(F.col("line_id").alias("node"), "line").join(nodes, "node", "left_semi").distinct()
-        return asked.select("node", shingles(F.col("line")).alias("shingles"))
+        """The lines themselves: a line takes a small part of the space that its shingles' hashes do."""
+        return lines.select(F.col("line_id").alias("node"), F.col("line").alias("shingles")).join(nodes, "node", "left_semi").distinct()
 
-    labels = linked_groups(members, sets_of, percent, SKETCH)
+    labels = linked_groups(members, sets_of, percent, SKETCH, unpacked=shingles)
     groups = distinct.select("line_id", "copies").join(labels.withColumnRenamed("node", "line_id"), "line_id", "left")
     groups = groups.where("copies > 1 or label is not null").select("line_id", F.coalesce("label", "line_id").alias("label"))
     places = written(lines.select("doc_id", "place", "line_id").join(groups, "line_id").select("doc_id", "place", "label"))

@@ -10,33 +10,40 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import component_labels
 from ledgerloom.llm.storage import written
+from ledgerloom.operators.joins import with_possible_match
 
 
 def crowded(members: DataFrame, sets: DataFrame) -> DataFrame:
     """The members (node, band) of buckets with two or more, with their weight and what ``sets`` has.
 
     The weight is the number of bucket mates over all bands: high for the text that others were
-    copied from. ``sets`` has one row per node; it joins only after lonely members have gone.
+    copied from. ``sets`` has one row per node; it joins only after lonely members have gone. Most
+    members are lonely, and a bitmap of the shared buckets drops them where they are.
     """
-    mates = members.groupBy("band").agg(F.count("*").alias("mates")).where("mates > 1")
-    members = written(members.join(mates, "band"))
+    mates = written(members.groupBy("band").agg(F.count("*").alias("mates")).where("mates > 1"))
+    social = with_possible_match(members, "band", mates.select("band")).where("_possible").drop("_possible")
+    members = written(social.join(mates, "band"))
     weights = members.groupBy("node").agg(F.sum("mates").alias("weight"))
     return members.drop("mates").join(sets.join(weights, "node"), "node")
 
 
-def linked_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, sketch: list[str]) -> DataFrame:
+def linked_groups(
+    members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, sketch: list[str], unpacked: Callable[[Column], Column] = lambda packed: packed
+) -> DataFrame:
     """Returns (node, label) for the nodes with a similar bucket mate: the smallest node they reach.
 
     members: from ``crowded``, with the size of each set. sets_of: for a table of nodes, returns node
-    and shingles, the distinct hashes; only nodes of pairs that may be similar are asked for. percent: the least Jaccard similarity. sketch: columns of 64 bits each in ``members`` that say
-    for each class of hashes whether the set has an odd number of them. Two sets differ in as many
-    members at least as their sketches do in bits, so most pairs that aren't similar enough are
-    known before the sets meet.
+    and shingles, the distinct hashes; only nodes of pairs that may be similar are asked for.
+    unpacked: makes the hashes from what ``sets_of`` returns as shingles, where that is smaller; it
+    is what moves. percent: the least Jaccard similarity. sketch: columns of 64 bits each in
+    ``members`` that say for each class of hashes whether the set has an odd number of them. Two
+    sets differ in as many members at least as their sketches do in bits, so most pairs that aren't
+    similar enough are known before the sets meet.
     """
     members = members.withColumn("label", F.col("node"))
     spark = members.sparkSession
@@ -48,7 +55,7 @@ def linked_groups(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
         pairs = written(_stars(top, members, percent, sketch).join(compared, ["a", "b"], "left_anti"))
         if not pairs.isEmpty():
             nodes = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-            compared = compared.union(written(_compared(pairs, written(sets_of(nodes)), percent)))
+            compared = compared.union(written(_compared(pairs, written(sets_of(nodes)), percent, unpacked)))
             labels = component_labels(compared.where("similar"))
         members = written(_unsettled(members, top, labels))
         centres *= 16
@@ -75,10 +82,15 @@ def _stars(top: DataFrame, members: DataFrame, percent: int, sketch: list[str])
     return pairs.select(F.least("node", "top_node").alias("a"), F.greatest("node", "top_node").alias("b")).distinct()
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Adds to each pair whether its whole sets are similar enough."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int, unpacked: Callable[[Column], Column]) -> DataFrame:
+    """Adds to each pair whether its whole sets are similar enough.
+
+    Pairs take little space and much time, so they are spread before Spark packs them by size.
+    """
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = pairs.repartition(tasks, "a", "b").join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+    both = both.select("a", "b", unpacked(F.col("left")).alias("left"), unpacked(F.col("right")).alias("right"))
     shared = both.select("a", "b", (F.size("left") + F.size("right")).alias("total"), F.size(F.array_intersect("left", "right")).alias("shared"))
     return shared.select("a", "b", (F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).alias("similar"))
 

@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import stars, storage
 from ledgerloom.llm.components import component_labels
 from ledgerloom.llm.lines import BANDS, SKETCH, lines_of, repeated_lines, shingles, signatures, without_repeats
 from ledgerloom.llm.near_duplicates import near_duplicates
@@ -117,6 +118,13 @@ def test_only_results_stay_on_disk(spark, documents, monkeypatch, tmp_path):
     assert found.count() == 1
 
 
+def test_lines_meet_as_texts_not_as_sets(documents, monkeypatch):
+    kept = []
+    monkeypatch.setattr(stars, "written", lambda table: kept.append(table.schema.simpleString()) or storage.written(table))
+    assert repeated_lines(documents((1, LINE), (2, LINE.replace("here", "there")))).count() == 1
+    assert any("shingles:string" in columns for columns in kept) and not any("array" in columns for columns in kept)
+
+
 def test_signatures_find_similar_lines_and_bound_their_difference(spark, documents):
     """Pairs of lines of which one goes on for up to a quarter more, made up at random."""
     made = random.Random(11)
